@@ -21,6 +21,8 @@ from tessera.functions.tokens import (
     spaced_tokens_py,
     token_count,
 )
+from tessera.operators.relational import spread
+from tessera.session import ship_package
 
 PAGE_SIZE = 500
 WHOLE_DOC_LIMIT = 20000
@@ -30,7 +32,7 @@ SENTENCE_SPLIT = re.compile(r"\. |。")
 
 def split_paragraphs(docs: DataFrame, text: str = "text") -> DataFrame:
     """One row per newline-separated paragraph (empty ones kept) with its token count."""
-    p = docs.select("doc_id", F.posexplode(F.split(F.col(text), "\n", -1)).alias("para_id", "text"))
+    p = spread(docs).select("doc_id", F.posexplode(F.split(F.col(text), "\n", -1)).alias("para_id", "text"))
     return p.select("doc_id", F.col("para_id").cast("int"), "text", token_count(F.col("text")).alias("tokens"))
 
 
@@ -43,7 +45,7 @@ def plain_text(paragraphs: DataFrame) -> DataFrame:
 def token_budget(docs: DataFrame, n: int = 1000) -> DataFrame:
     """Token count, the head cut to ``n`` tokens, and head plus tail around ``...``."""
     t = F.col("text")
-    return docs.select("doc_id", token_count(t).alias("tokens"), head_tokens(t, n).alias("head"),
+    return spread(docs).select("doc_id", token_count(t).alias("tokens"), head_tokens(t, n).alias("head"),
                        head_and_tail_tokens(t, n).alias("both"))
 
 
@@ -151,10 +153,12 @@ def chunk_documents(docs: DataFrame, page_size: int = PAGE_SIZE, whole_doc_limit
     Documents within ``whole_doc_limit`` tokens are one chunk, built in the JVM;
     only larger ones go through the Python packer.
     """
-    d = docs.where(F.col("text").isNotNull()).select("doc_id", "text", token_count(F.col("text")).alias("_t"))
+    d = spread(docs.where(F.col("text").isNotNull())).select("doc_id", "text",
+                                                             token_count(F.col("text")).alias("_t"))
     whole = d.where(F.col("_t") <= whole_doc_limit).select(
         "doc_id", F.lit(0).alias("chunk_id"), F.col("text").alias("content"), F.col("_t").alias("tokens"))
     big = d.where(F.col("_t") > whole_doc_limit).select("doc_id", "text")
+    ship_package(docs.sparkSession)
     packed = big.mapInPandas(_chunk_batches(page_size, overlap_chars), CHUNK_SCHEMA)
     return whole.unionByName(packed)
 

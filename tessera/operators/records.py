@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.times import normalize_time, strip_ws
+from tessera.operators.relational import spread
 
 # Source tables of the space dimension carried by the change stream.
 KNOWN_TABLES = (
@@ -43,46 +44,51 @@ def clean_value(raw: Column) -> Column:
     return strip_ws(F.regexp_replace(raw, r"\r\n|\r|\n", ","))
 
 
-def normalize(changes: DataFrame) -> DataFrame:
-    """Parse and normalise every change record.
-
-    Adds ``table_name``, ``fields`` (field names in body order), ``values``
-    (normalised text, aligned with ``fields``), ``accepted`` and ``reason``.
-    Stateless and row-local, so it runs unchanged on batch and stream input.
-    """
+def _parsed(changes: DataFrame) -> DataFrame:
     body = F.from_json(F.col("value"), "map<string,string>")
     load_type = F.try_element_at(F.col("attributes"), F.lit("load_type"))
-    df = changes.select(
+    df = spread(changes).select(
         "seq", "value", "attributes",
         body.alias("_body"),
         F.json_object_keys(F.col("value")).alias("_keys"),
         (load_type == "json").alias("_from_body"),
     )
+    fields = F.array_distinct(F.filter(F.col("_keys"), lambda k: ~F.lower(k).isin(*ENVELOPE_FIELDS)))
+    return df.withColumn("table_name", F.try_element_at(F.col("_body"), F.lit("table_name"))).withColumn(
+        "fields", fields)
 
-    def raw(k: Column) -> Column:
-        return F.when(F.col("_from_body"), F.try_element_at(F.col("_body"), k)).otherwise(
-            F.try_element_at(F.col("attributes"), k)
-        )
 
-    def norm(k: Column) -> Column:
-        return F.when(is_time_field(k), normalize_time(raw(k), trim=False)).otherwise(clean_value(raw(k)))
+def _raw(k: Column) -> Column:
+    return F.when(F.col("_from_body"), F.try_element_at(F.col("_body"), k)).otherwise(
+        F.try_element_at(F.col("attributes"), k))
 
-    fields = F.array_distinct(F.filter(F.col("_keys"), lambda k: ~F.lower(k).isin(*ENVELOPE_FIELDS)))
-    df = df.withColumn("table_name", F.try_element_at(F.col("_body"), F.lit("table_name"))).withColumn(
-        "fields", fields
-    ).withColumn("values", F.transform(F.col("fields"), norm))
-    bad_time = F.exists(
-        F.arrays_zip(F.col("fields").alias("f"), F.col("values").alias("v")),
-        lambda z: is_time_field(z["f"]) & z["v"].isNull(),
-    )
+
+def _norm(k: Column) -> Column:
+    return F.when(is_time_field(k), normalize_time(_raw(k), trim=False)).otherwise(clean_value(_raw(k)))
+
+
+def _with_reason(df: DataFrame) -> DataFrame:
+    # Only time fields are normalised here; exists() stops at the first bad one.
+    bad_time = F.exists(F.col("fields"),
+                        lambda k: is_time_field(k) & normalize_time(_raw(k), trim=False).isNull())
     reason = (
         F.when(F.col("_keys").isNull(), F.lit("bad_json"))
         .when(F.col("table_name").isNull() | ~F.col("table_name").isin(*KNOWN_TABLES), F.lit("unknown_table"))
         .when(bad_time, F.lit("bad_time"))
     )
-    return df.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()).drop(
-        "_body", "_from_body"
-    )
+    return df.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+
+
+def normalize(changes: DataFrame) -> DataFrame:
+    """Parse and normalise every change record.
+
+    Adds ``table_name``, ``fields`` (field names in body order), ``values``
+    (normalised text, aligned with ``fields``), ``accepted`` and ``reason``.
+    Stateless and row-local, so it runs unchanged on batch and stream input,
+    with no shuffle.
+    """
+    df = _with_reason(_parsed(changes)).withColumn("values", F.transform(F.col("fields"), _norm))
+    return df.drop("_body", "_from_body")
 
 
 def integer_text(c: Column) -> Column:
@@ -102,14 +108,16 @@ def accepted_records(changes: DataFrame) -> DataFrame:
 
 
 def normalized_fields(changes: DataFrame) -> DataFrame:
-    """One row per accepted record and field: ``(seq, table_name, pos, field, value_text, is_time)``."""
-    a = accepted_records(changes)
-    z = a.select("seq", "table_name", "id", F.posexplode(F.arrays_zip(F.col("fields").alias("f"),
-                                                                       F.col("values").alias("v"))))
-    return z.select(
-        "seq", "table_name", "id", "pos", F.col("col.f").alias("field"), F.col("col.v").alias("value_text"),
-        is_time_field(F.col("col.f")).alias("is_time"),
-    )
+    """One row per accepted record and field: ``(seq, table_name, id, pos, field, value_text, is_time)``.
+
+    Fields are exploded first and normalised as plain (code-generated) column
+    expressions, one row per field."""
+    df = _with_reason(_parsed(changes)).where(F.col("accepted"))
+    df = df.withColumn("id", F.when(F.array_contains("fields", "id"), integer_text(_norm(F.lit("id")))))
+    z = df.select("seq", "table_name", "id", "_body", "_from_body", "attributes",
+                  F.posexplode("fields").alias("pos", "field"))
+    return z.select("seq", "table_name", "id", "pos", "field", _norm(F.col("field")).alias("value_text"),
+                    is_time_field(F.col("field")).alias("is_time"))
 
 
 def rejected_records(changes: DataFrame) -> DataFrame:

@@ -44,3 +44,15 @@ def full_outer_by_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -
     out += [F.col(c) for c in left.columns if c not in keys]
     out += [F.col(c) for c in right.columns if c not in keys]
     return joined.select(*out)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster before CPU-heavy row-local work.
+
+    A table stored as a few large files scans as a few partitions, which would
+    leave regex-heavy per-row work on a few cores.  When the input has fewer
+    partitions than the default parallelism, rows are repartitioned round-robin
+    to it; otherwise the input partitioning is kept and nothing moves.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -24,6 +24,12 @@ def stored_chunks(spark: SparkSession, base: str) -> DataFrame:
     return sinks.overwrite_table(chunks, run_dir(spark, "chunks"))
 
 
+def stored_index(spark: SparkSession, chunks: DataFrame) -> DataFrame:
+    """The chunks' postings, written once per run: document frequencies, the mean
+    IDF and the scores all read the same stored postings."""
+    return sinks.overwrite_table(rt.term_index(chunks), run_dir(spark, "postings"))
+
+
 def split_paragraphs(spark: SparkSession, base: str) -> DataFrame:
     """Newline-separated paragraphs of every document with token counts."""
     return co.split_paragraphs(Tables(spark, base).documents)
@@ -58,7 +64,7 @@ def query_terms(spark: SparkSession, base: str) -> DataFrame:
 def bm25_search(spark: SparkSession, base: str) -> DataFrame:
     """BM25 score and rank of every query against every chunk sharing a term with it."""
     chunks = stored_chunks(spark, base)
-    scores = rt.bm25_scores(chunks, Tables(spark, base).benchmark)
+    scores = rt.bm25_scores(chunks, Tables(spark, base).benchmark, index=stored_index(spark, chunks))
     return rt.rank_scores(scores).select("item_id", "doc_id", "chunk_id", "score", "rank")
 
 
@@ -79,15 +85,17 @@ def front_page_boost(spark: SparkSession, base: str) -> DataFrame:
 
 def retrieve(spark: SparkSession, base: str) -> DataFrame:
     """Keyword retrieval per benchmark query within a 20,000-token budget, with fallbacks."""
-    return rt.retrieve(stored_chunks(spark, base), Tables(spark, base).benchmark)
+    chunks = stored_chunks(spark, base)
+    return rt.retrieve(chunks, Tables(spark, base).benchmark, index=stored_index(spark, chunks))
 
 
 def assemble_context(spark: SparkSession, base: str) -> DataFrame:
     """One context text per query from the retrieved chunks, grouped under document headings."""
     chunks = stored_chunks(spark, base)
     queries = Tables(spark, base).benchmark
-    hits = rt.retrieve(chunks, queries)
-    ranks = rt.rank_scores(rt.bm25_scores(chunks, queries))
+    index = stored_index(spark, chunks)
+    hits = rt.retrieve(chunks, queries, index=index)
+    ranks = rt.rank_scores(rt.bm25_scores(chunks, queries, index=index))
     return rt.assemble_context(hits, ranks)
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tessera.operators import records as rec
 from tessera.operators import space as sp
+from tessera.session import run_dir
+from tessera.sources import sinks
 from tessera.sources.tables import Tables
 
 
@@ -31,14 +33,20 @@ def route_counts(spark: SparkSession, base: str) -> DataFrame:
     return rec.route_counts(Tables(spark, base).space_change)
 
 
-def current_source_rows(spark: SparkSession, base: str) -> DataFrame:
-    """Keyed current state of every source table: newest accepted record per (table_name, id)."""
-    return rec.current_rows(rec.accepted_records(Tables(spark, base).space_change))
+def current_source_rows(spark: SparkSession, base: str, store: bool = True) -> DataFrame:
+    """Keyed current state of every source table: newest accepted record per (table_name, id).
+
+    With ``store`` the state is written once under the shared folder and read
+    back, so the six typed source tables derived from it do not each re-parse
+    the change records.
+    """
+    cur = rec.current_rows(rec.accepted_records(Tables(spark, base).space_change))
+    return sinks.overwrite_table(cur, run_dir(spark, "space_sources")) if store else cur
 
 
 def record_state(spark: SparkSession, base: str) -> DataFrame:
     """Batch form of the keyed record load: ``(table_name, id, seq, fields)``."""
-    return current_source_rows(spark, base)
+    return current_source_rows(spark, base, store=False)
 
 
 def partial_update_state(spark: SparkSession, base: str) -> DataFrame:
