@@ -11,7 +11,7 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.tokens import (
@@ -206,3 +206,127 @@ def url_features(pages: DataFrame) -> DataFrame:
         (u.startswith("http://") | u.startswith("https://")).alias("is_http"),
         F.when(base.isNotNull(), is_image).alias("is_image"),
     )
+
+
+# --- web pages ----------------------------------------------------------------------------------
+
+
+def _page_text(html: str) -> tuple[str, str]:
+    """Title and visible text of one page: tags add no separator, script and style are dropped."""
+    from html.parser import HTMLParser
+
+    class Collector(HTMLParser):
+        def __init__(self):
+            super().__init__(convert_charrefs=True)
+            self.parts, self.title, self.skip, self.in_title = [], [], 0, False
+
+        def handle_starttag(self, tag, attrs):
+            if tag in ("script", "style"):
+                self.skip += 1
+            elif tag == "title":
+                self.in_title = True
+
+        def handle_endtag(self, tag):
+            if tag in ("script", "style") and self.skip:
+                self.skip -= 1
+            elif tag == "title":
+                self.in_title = False
+
+        def handle_data(self, data):
+            if self.in_title:
+                self.title.append(data)
+            elif not self.skip:
+                self.parts.append(data)
+
+    c = Collector()
+    c.feed(html or "")
+    c.close()
+    return "".join(c.title).strip(), "".join(c.parts)
+
+
+def _pages_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for b in batches:
+        titles, texts = [], []
+        for h in b["html"]:
+            title, text = _page_text(h)
+            titles.append(title)
+            texts.append(text)
+        yield pd.DataFrame({"page_id": b["page_id"], "title": titles, "body": texts})
+
+
+def extract_pages(pages: DataFrame) -> DataFrame:
+    """Title and cleaned non-blank paragraphs of every raw web page.
+
+    HTML is parsed in pandas batches (Python's standard parser tolerates
+    unclosed tags and script text such as ``</p>``); splitting into
+    paragraphs, cleaning and blank-line removal are Spark expressions.
+    """
+    ship_package(pages.sparkSession)
+    text = spread(pages.select("page_id", "html")).mapInPandas(_pages_batches,
+                                                              "page_id bigint, title string, body string")
+    paras = text.select("page_id", "title", F.posexplode(F.split("body", "\n", -1)).alias("_pos", "_p"))
+    cleaned = paras.withColumn("text", F.regexp_replace(clean_paragraph(F.col("_p")), rf"^{WS}+|{WS}+$", ""))
+    kept = cleaned.where(F.col("text") != "")
+    w = Window.partitionBy("page_id").orderBy("_pos")
+    return kept.select("page_id", "title", (F.row_number().over(w) - 1).cast("int").alias("para_id"), "text")
+
+
+# --- tables to Markdown ---------------------------------------------------------------------------
+
+
+def tables_to_markdown(df: DataFrame, group: str, order: list[str]) -> DataFrame:
+    """One Markdown pipe table per ``group`` value, rows in ``order``.
+
+    Columns that are NULL on every row of a group and rows that are NULL in
+    every column are dropped; other NULLs are blank cells.  Only column
+    counts are aggregated per group before rows are rendered, so a large
+    group is rendered in parallel and only joined into one text at the end.
+    """
+    cols = [c for c in df.columns if c != group]
+    counts = df.groupBy(group).agg(*[F.count(c).alias(f"_n_{c}") for c in cols])
+    rows = df.where(F.greatest(*[F.col(c).isNotNull() for c in cols]) if len(cols) > 1
+                    else F.col(cols[0]).isNotNull()).join(counts, group)
+    kept = [F.when(F.col(f"_n_{c}") > 0, F.lit(c)) for c in cols]
+    cells = [F.when(F.col(f"_n_{c}") > 0,
+                    F.regexp_replace(F.coalesce(F.col(c).cast("string"), F.lit("")), r"\|", "\\\\|")) for c in cols]
+    rows = rows.select(group, *order, F.array_compact(F.array(*kept)).alias("_head"),
+                       F.concat(F.lit("| "), F.array_join(F.array_compact(F.array(*cells)), " | "), F.lit(" |"))
+                       .alias("_line"))
+    from tessera.operators.relational import ordered_join
+
+    body = rows.groupBy(group).agg(F.first("_head").alias("_head"),
+                                   ordered_join(F.col("_line"), [F.col(o) for o in order], "\n").alias("_body"))
+    header = F.concat(F.lit("| "), F.array_join("_head", " | "), F.lit(" |\n|"),
+                      F.array_join(F.transform("_head", lambda _: F.lit(" --- ")), "|"), F.lit("|\n"))
+    return body.select(group, F.concat(header, F.col("_body")).alias("markdown"))
+
+
+# --- incremental chunk store -----------------------------------------------------------------------
+
+
+def cache_key(text: Column, page_size: int, whole_doc_limit: int) -> Column:
+    """SHA-256 hex of a document's text together with the chunking settings."""
+    return F.sha2(F.concat_ws("\u0000", F.coalesce(text, F.lit("")), F.lit(str(page_size)),
+                              F.lit(str(whole_doc_limit))), 256)
+
+
+def refresh_chunks(docs: DataFrame, stored: DataFrame | None, page_size: int = PAGE_SIZE,
+                   whole_doc_limit: int = WHOLE_DOC_LIMIT) -> tuple[DataFrame, DataFrame]:
+    """New content of the stored chunk table and the documents that had to be chunked.
+
+    Documents whose cache key is already stored keep their stored chunks;
+    new or changed documents are chunked; documents no longer present drop out.
+    """
+    keyed = docs.where(F.col("text").isNotNull()).select(
+        "doc_id", "text", cache_key(F.col("text"), page_size, whole_doc_limit).alias("cache_key"))
+    if stored is None:
+        todo, keep = keyed, None
+    else:
+        have = stored.select("doc_id", "cache_key").distinct()
+        todo = keyed.join(have, ["doc_id", "cache_key"], "left_anti")
+        keep = stored.join(keyed.select("doc_id", "cache_key"), ["doc_id", "cache_key"], "left_semi")
+    fresh = chunk_documents(todo.select("doc_id", "text"), page_size, whole_doc_limit).join(
+        todo.select("doc_id", "cache_key"), "doc_id")
+    fresh = fresh.select("doc_id", "chunk_id", "cache_key", "content", "tokens")
+    table = fresh if keep is None else keep.select(*fresh.columns).unionByName(fresh)
+    return table, todo.select("doc_id", "cache_key")

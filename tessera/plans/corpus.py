@@ -131,3 +131,93 @@ SELECT doc_id, 'url' AS kind, CAST(generate_subscripts(m, 1) - 1 AS INTEGER) AS
 UNION ALL
 SELECT doc_id, 'markdown' AS kind, CAST(generate_subscripts(m, 1) - 1 AS INTEGER) AS pos, unnest(m) AS url FROM k
 """
+
+
+# --- stored chunks, embeddings, hybrid search, pages, tables ------------------------------------
+
+
+def _committed_versions(spark: SparkSession, target: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(target)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def refresh_chunk_store(spark: SparkSession, docs: DataFrame, target: str, page_size: int = co.PAGE_SIZE,
+                        whole_doc_limit: int = co.WHOLE_DOC_LIMIT) -> tuple[DataFrame, int]:
+    """Bring the stored chunk table at ``target`` up to date with ``docs``.
+
+    Each run that changes something commits a new ``version=<n>`` folder
+    (readers take the highest committed one), so a failed run leaves the
+    previous version in place.  A run with nothing new or removed writes
+    nothing.  Returns the current table and the number of documents chunked.
+    """
+    versions = _committed_versions(spark, target)
+    stored = spark.read.parquet(f"{target}/version={versions[-1]}") if versions else None
+    table, todo = co.refresh_chunks(docs, stored, page_size, whole_doc_limit)
+    n_todo = todo.count()
+    removed = 0 if stored is None else stored.select("doc_id").distinct().join(
+        docs.where(F.col("text").isNotNull()).select("doc_id"), "doc_id", "left_anti").count()
+    if stored is not None and n_todo == 0 and removed == 0:
+        return stored, 0
+    nxt = (versions[-1] + 1) if versions else 1
+    table.write.mode("overwrite").parquet(f"{target}/version={nxt}")
+    return spark.read.parquet(f"{target}/version={nxt}"), n_todo
+
+
+def refresh_chunks(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Incrementally maintained chunk table with each document's cache key."""
+    target = target or run_dir(spark, "chunk_store")
+    table, _ = refresh_chunk_store(spark, Tables(spark, base).documents, target)
+    return table
+
+
+def embed_chunks(spark: SparkSession, base: str) -> DataFrame:
+    """Embeddings of the first 2,000 characters of every chunk (built-in hashing embedder)."""
+    from tessera.operators.inference import embed_chunks as embed
+
+    return embed(stored_chunks(spark, base))
+
+
+def hybrid_search(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
+    """Top ``k`` chunks per benchmark query by reciprocal rank fusion of the BM25
+    ranking and a vector ranking, with pinned opening chunks first when the
+    corpus is a single document."""
+    from tessera.operators.inference import embed_texts
+
+    chunks = stored_chunks(spark, base)
+    queries = Tables(spark, base).benchmark
+    depth = rt.fusion_depth(k)
+    keyword = rt.rank_scores(rt.bm25_scores(chunks, queries, index=stored_index(spark, chunks)), top=depth)
+    ids = sinks.overwrite_table(chunks.select("doc_id", "chunk_id", "content").withColumn(
+        "tid", F.monotonically_increasing_id()), run_dir(spark, "chunk_ids"))
+    targets = embed_texts(ids, ["tid"], "content").withColumnRenamed("embedding", "vec")
+    qvec = embed_texts(queries, ["item_id"], "text").select(F.col("item_id").alias("qid"), F.col("embedding").alias("vec"))
+    nearest = rt.block_topk(qvec, targets, depth, metric="cosine")
+    vector = nearest.join(ids.select("tid", "doc_id", "chunk_id"), "tid").select(
+        F.col("qid").alias("item_id"), "doc_id", "chunk_id", "rank")
+    rankings = keyword.select("item_id", "doc_id", "chunk_id", "rank").unionByName(vector)
+    single = chunks.select(F.count_distinct("doc_id")).scalar() == 1
+    pins = rt.front_page_boost(chunks).where(single).withColumn("_one", F.lit(1))
+    pinned = queries.select("item_id", F.lit(1).alias("_one")).join(F.broadcast(pins), "_one").drop("_one")
+    fused = rt.hybrid_rank(rankings, pinned)
+    return fused.where(F.col("rank") <= k)
+
+
+def extract_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Title and cleaned non-blank paragraphs of every raw web page."""
+    return co.extract_pages(Tables(spark, base).pages)
+
+
+def tables_to_markdown(spark: SparkSession, base: str) -> DataFrame:
+    """Each contract's lines rendered as one Markdown pipe table for indexing."""
+    lines = Tables(spark, base).contract_line
+    return co.tables_to_markdown(lines, "contract_id", ["receivable_id", "start_date", "end_date",
+                                                        "contract_item_area", "contract_item_price", "delete_flag"])
