@@ -78,3 +78,34 @@ def resolve_names(names: DataFrame, directory: DataFrame, name: str = "name", id
     """Map display names to one directory id (the smallest when several match), NULL if unknown."""
     best = directory.groupBy(F.col(name).alias("_n")).agg(F.min(ident).alias("directory_id"))
     return names.join(best, names[name] == best["_n"], "left").drop("_n")
+
+
+TICKET_SCHEMA = ("array<struct<description:string,reporter:string,owner:string,suggested_action:string,"
+                 "sentiment:string>>")
+TICKET_INSTRUCTION = (
+    "Read the property-management group chat below and list the work tickets it raises as a JSON array. "
+    "Each ticket is an object with the keys description, reporter, owner, suggested_action and sentiment "
+    "(positive, neutral or negative). Reply with the JSON array only.\n\n"
+)
+
+
+def chat_tickets(digests: DataFrame, model, cache: DataFrame | None = None) -> DataFrame:
+    """Work tickets per chat group from its transcript, via a caller-supplied model.
+
+    One model call per distinct transcript (see
+    :func:`tessera.operators.inference.batch_infer`); the reply is parsed as a
+    JSON array of tickets, and a reply that does not parse yields one row
+    with the error."""
+    from tessera.operators.inference import batch_infer
+
+    prompts = digests.select("group_name", F.concat(F.lit(TICKET_INSTRUCTION), F.col("transcript")).alias("prompt"))
+    answered, _ = batch_infer(prompts, "prompt", model, cache)
+    parsed = answered.withColumn("_t", F.from_json(F.col("reply"), TICKET_SCHEMA))
+    ok = parsed.where(F.col("_t").isNotNull()).select("group_name", F.posexplode("_t").alias("ticket_no", "t"))
+    ok = ok.select("group_name", F.col("ticket_no").cast("int"), "t.description", "t.reporter", "t.owner",
+                   "t.suggested_action", "t.sentiment", F.lit(None).cast("string").alias("error"))
+    bad = parsed.where(F.col("_t").isNull()).select(
+        "group_name", F.lit(None).cast("int").alias("ticket_no"), *[F.lit(None).cast("string").alias(c) for c in (
+            "description", "reporter", "owner", "suggested_action", "sentiment")],
+        F.coalesce(F.col("error"), F.lit("reply is not a JSON array of tickets")).alias("error"))
+    return ok.unionByName(bad)
