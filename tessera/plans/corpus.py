@@ -65,7 +65,7 @@ def bm25_search(spark: SparkSession, base: str) -> DataFrame:
     """BM25 score and rank of every query against every chunk sharing a term with it."""
     chunks = stored_chunks(spark, base)
     scores = rt.bm25_scores(chunks, Tables(spark, base).benchmark, index=stored_index(spark, chunks))
-    return rt.rank_scores(scores).select("item_id", "doc_id", "chunk_id", "score", "rank")
+    return rt.rank_scores_distributed(scores).select("item_id", "doc_id", "chunk_id", "score", "rank")
 
 
 def vector_search(spark: SparkSession, base: str) -> DataFrame:

@@ -218,3 +218,15 @@ def test_url_features_cases(spark):
     assert got[2].base_name == "file.pdf" and not got[2].is_http
     assert got[3].is_image and not got[3].is_http
     assert got[4].url_key is None and got[4].base_name is None
+
+
+def test_distributed_ranks_equal_window_ranks(spark):
+    import random
+
+    rnd = random.Random(7)
+    rows = [(q, d, c, float(rnd.randint(0, 5))) for q in range(4) for d in range(30) for c in range(3)
+            if rnd.random() < 0.8]
+    scores = spark.createDataFrame(rows, "item_id bigint, doc_id bigint, chunk_id int, score double").repartition(5)
+    a = {(r.item_id, r.doc_id, r.chunk_id): r.rank for r in rt.rank_scores(scores).collect()}
+    b = {(r.item_id, r.doc_id, r.chunk_id): r.rank for r in rt.rank_scores_distributed(scores).collect()}
+    assert a == b
