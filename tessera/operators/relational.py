@@ -56,3 +56,61 @@ def spread(df: DataFrame) -> DataFrame:
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
+def upsert(current: DataFrame, changes: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Whole-row upsert: the newest change per key (largest ``order``) replaces the current
+    row; keys without changes keep theirs; new keys are inserted."""
+    newest = latest_per_key(changes, keys, [F.col(order).desc()])
+    kept = current.join(newest.select(*keys), list(keys), "left_anti")
+    return kept.unionByName(newest.select(*current.columns))
+
+
+def partial_update(current: DataFrame, changes: DataFrame, keys: Sequence[str], order: str,
+                   columns: Sequence[str]) -> DataFrame:
+    """Column-wise update: each column takes the value of the newest change that carries it.
+
+    ``changes`` has, per column ``c``, a boolean ``c__set`` telling whether the
+    change carries ``c`` (so an explicit NULL differs from an absent column).
+    Current rows count as the oldest change carrying every column."""
+    base = current.select(*keys, *columns, F.lit(None).cast("long").alias("_order"),
+                          *[F.lit(True).alias(f"{c}__set") for c in columns])
+    ch = changes.select(*keys, *columns, F.col(order).cast("long").alias("_order"),
+                        *[F.col(f"{c}__set") for c in columns])
+    both = base.unionByName(ch)
+    aggs = [F.max_by(F.col(c), F.when(F.col(f"{c}__set"), F.coalesce(F.col("_order"), F.lit(-(2 ** 62)))))
+            .alias(c) for c in columns]
+    return both.groupBy(*keys).agg(*aggs)
+
+
+def aggregate_load(current: DataFrame, changes: DataFrame, keys: Sequence[str], reducers: dict[str, str]) -> DataFrame:
+    """Aggregate-table load: rows with equal keys merge by ``sum``, ``min``, ``max`` or
+    ``replace`` (the changes' value wins) per column."""
+    cols = list(reducers)
+    both = current.select(*keys, *cols, F.lit(0).alias("_side")).unionByName(
+        changes.select(*keys, *cols, F.lit(1).alias("_side")))
+    fn = {"sum": F.sum, "min": F.min, "max": F.max}
+    aggs = [(fn[r](c) if r in fn else F.max_by(F.col(c), F.col("_side"))).alias(c) for c, r in reducers.items()]
+    return both.groupBy(*keys).agg(*aggs)
+
+
+def conform(df: DataFrame, schema: Sequence[tuple[str, str]], renames: dict[str, str] | None = None,
+            defaults: dict[str, object] | None = None) -> DataFrame:
+    """Select, rename, cast and order columns to ``schema``; absent ones take a default (or NULL)."""
+    renames, defaults = renames or {}, defaults or {}
+    source = {renames.get(c, c): c for c in df.columns}
+    out = []
+    for name, dtype in schema:
+        if name in source:
+            out.append(F.col(source[name]).cast(dtype).alias(name))
+        else:
+            out.append(F.lit(defaults.get(name)).cast(dtype).alias(name))
+    return df.select(*out)
+
+
+def union_ragged(frames: Sequence[DataFrame]) -> DataFrame:
+    """Union by column name; columns missing from a frame are NULL."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

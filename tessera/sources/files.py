@@ -248,3 +248,29 @@ def read_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx", al
     files = list_files(spark, folder, pattern).select("path", "content")
     return files.mapInPandas(_workbook_rows(all_sheets), "path string, sheet string, row_num int, "
                                                          "cells map<string,string>, error string")
+
+
+# --- delimited and JSON lines -------------------------------------------------------------------
+
+
+def read_delimited(spark: SparkSession, path: str, sep: str = ",", schema: str | None = None) -> DataFrame:
+    """CSV or TSV with a header row; malformed lines are skipped."""
+    reader = spark.read.option("header", "true").option("sep", sep).option("mode", "DROPMALFORMED")
+    if schema:
+        reader = reader.schema(schema)
+    return reader.csv(path)
+
+
+def write_delimited(df: DataFrame, path: str, sep: str = "\t", header: bool = False) -> None:
+    """UTF-8 delimited export (headerless load files by default)."""
+    df.write.mode("overwrite").option("sep", sep).option("header", str(header).lower()).option(
+        "encoding", "UTF-8").csv(path)
+
+
+def read_jsonl(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """JSON lines with a schema; unparsable lines are skipped."""
+    return spark.read.schema(schema).option("mode", "DROPMALFORMED").json(path)
+
+
+def write_jsonl(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").json(path)
