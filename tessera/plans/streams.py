@@ -94,3 +94,20 @@ SPACE_DIM_STREAM_SQL = f"""
 WITH {SPACE_TABLES_CTE}, {SPACE_DIM_BODY}
 SELECT {', '.join(rs.DIM_COLUMNS)} FROM dim
 """
+
+RECORD_STREAM_LOAD_SQL = f"""
+WITH {RECORDS_CTE}
+SELECT table_name, id, seq, map_from_entries(list({{'key': field, 'value': value_text}} ORDER BY pos)) AS fields
+FROM (SELECT c.table_name, c.id, c.seq, f.field, f.value_text, f.pos
+      FROM current_rec c JOIN accepted_fields f ON f.seq = c.seq)
+GROUP BY table_name, id, seq
+"""
+
+LOAD_FILES_EXPORT_SQL = f"""
+WITH {RECORDS_CTE}
+SELECT r.table_name, r.seq, 'space-change-00000000' AS label,
+       coalesce(string_agg(coalesce(replace(f.value_text, chr(9), ' '), '\\N'), chr(9) ORDER BY f.pos), '') AS line
+FROM records r LEFT JOIN fields f ON r.seq = f.seq
+WHERE r.reason IS NULL
+GROUP BY r.table_name, r.seq
+"""

@@ -30,11 +30,11 @@ def _norm(v):
         return float(f"{v:.9g}")
     if isinstance(v, Decimal):
         return float(f"{float(v):.12g}") if v == v else "nan"
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(_norm(x) for x in v.values())
     if hasattr(v, "asDict"):
+        v = v.asDict()
+    if isinstance(v, dict):
+        return tuple(sorted(((k, _norm(x)) for k, x in v.items()), key=repr))
+    if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)

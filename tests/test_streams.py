@@ -92,3 +92,10 @@ def test_load_files_once_per_label(spark, split_base, mid_dir):
     assert not load_once(spark.range(3).selectExpr("'x' AS value"), f"{root}/{table}", label, fmt="text")
     again = streams.load_files_export(spark, split_base, root=root, max_files_per_trigger=1)
     assert rows_of(again) == rows_of(first)
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_record_load_and_files_match_sql(spark, request, which):
+    base = request.getfixturevalue(which)
+    assert_same(streams.record_stream_load(spark, base), base, streams.RECORD_STREAM_LOAD_SQL)
+    assert_same(streams.load_files_export(spark, base), base, streams.LOAD_FILES_EXPORT_SQL)
