@@ -40,11 +40,16 @@ def _accepted(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     return acc, rej
 
 
-def keyed_state(spark: SparkSession, root: str, upto_batch: int | None = None) -> DataFrame:
-    """Current rows ``(table_name, id, seq, fields)`` of every source table."""
+def keyed_state(spark: SparkSession, root: str, upto_batch: int | None = None,
+                keys: DataFrame | None = None) -> DataFrame:
+    """Current rows ``(table_name, id, seq, fields)`` of every source table, as of
+    ``upto_batch`` (inclusive) and, with ``keys``, only for those ``(table_name, id)``."""
     log = read_batches(spark, f"{root}/tables")
     if upto_batch is not None:
         log = log.where(F.col("batch_id") <= upto_batch)
+    if keys is not None:
+        k = keys.select(F.col("table_name").alias("_t"), F.col("id").alias("_i")).distinct()
+        log = log.join(k, (log["table_name"] == k["_t"]) & log["id"].eqNullSafe(k["_i"]), "left_semi")
     return rec.current_rows(log.withColumnRenamed("fields", "field_map"))
 
 
@@ -119,11 +124,12 @@ def maintain_space_dim(spark: SparkSession, base: str, root: str, max_files_per_
         acc, rej = _accepted(batch)
         acc = acc.persist()
         _write_records(acc, rej, root, batch_id)
-        before = keyed_state(spark, root, batch_id - 1) if batch_id > 0 else None
+        changed = acc.select("table_name", "id")
         after = keyed_state(spark, root, batch_id)
-        if before is None:
-            before = after.limit(0)
-        targets = affected_spaces(acc.select("table_name", "id"), before, after).persist()
+        # Values before the batch only matter for the keys the batch changed; every other key
+        # has the same row before and after.
+        before = keyed_state(spark, root, batch_id - 1, keys=changed) if batch_id > 0 else after.limit(0)
+        targets = affected_spaces(changed, before, after).persist()
         rows = sp.space_dim(after, targets).select(*DIM_COLUMNS).withColumn("alive", F.lit(True))
         gone = targets.join(rows.select("id"), "id", "left_anti")
         removed = gone.select(*[F.lit(None).cast(rows.schema[c].dataType).alias(c) if c != "id" else F.col("id")
