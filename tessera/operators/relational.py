@@ -24,14 +24,19 @@ def sum_when(cond: Column, value: Column, name: str, dtype: str = "decimal(18,2)
     return F.sum(F.when(cond, value).otherwise(F.lit(0))).cast(dtype).alias(name)
 
 
-def ordered_join(values: Column, order: Sequence[Column], sep: str = ",") -> Column:
+def ordered_join(values: Column, order: Sequence[Column], sep: str = ",", empty_as_null: bool = False) -> Column:
     """Aggregate: ``values`` joined by ``sep`` in ``order``; NULL values skipped.
 
-    Used inside ``agg``; the per-group list is bounded by the group's own
-    output text, which the result row has to hold anyway.
+    With ``empty_as_null`` a group without any non-NULL value gives NULL (as
+    SQL's ``string_agg`` does) instead of an empty text.  Used inside ``agg``;
+    the per-group list is bounded by the group's own output text, which the
+    result row has to hold anyway.
     """
     packed = F.collect_list(F.struct(*[o.alias(f"k{i}") for i, o in enumerate(order)], values.alias("v")))
-    return F.array_join(F.transform(F.array_sort(packed), lambda s: s["v"]), sep)
+    joined = F.array_join(F.transform(F.array_sort(packed), lambda s: s["v"]), sep)
+    if empty_as_null:
+        return F.when(F.count(values) > 0, joined)
+    return joined
 
 
 def full_outer_by_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

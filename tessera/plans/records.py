@@ -223,7 +223,7 @@ t_format AS {_typed_sql('spc_format')},
 rollup AS (
   SELECT m.manage_house_id, CAST(sum(p.remaining_build_area) AS DECIMAL(18,2)) AS remaining_build_area,
          CAST(sum(p.remaining_inside_area) AS DECIMAL(18,2)) AS remaining_inside_area,
-         coalesce(string_agg(p.room_no, ',' ORDER BY p.room_no), '') AS room_nos,
+         string_agg(p.room_no, ',' ORDER BY p.room_no) AS room_nos,
          max(p.level1_format_id) AS level1_format_id, max(p.level2_format_id) AS level2_format_id
   FROM t_map m JOIN t_plan p ON m.source_space_id = p.id
   WHERE m.delete_flag = 0 AND p.delete_flag = 0
