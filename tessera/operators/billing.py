@@ -5,11 +5,11 @@ Every function takes DataFrames and returns a DataFrame; nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import codes
-from tessera.operators.relational import latest_per_key, ordered_join, sum_when
+from tessera.operators.relational import full_outer_by_keys, latest_per_key, ordered_join, sum_when
 
 LINE_KEYS = ("id", "tenant_id")
 
@@ -188,8 +188,6 @@ def late_payments(order_payment: DataFrame) -> DataFrame:
 
 
 def payment_channel_mix(order_payment: DataFrame) -> DataFrame:
-    from pyspark.sql import Window
-
     g = order_payment.groupBy("project_id", "month", "pay_channel", "pay_way").agg(
         F.count(F.lit(1)).alias("n"), F.sum("amount").cast("decimal(18,2)").alias("amount")
     )
@@ -247,8 +245,6 @@ def payment_orphans(order_payment: DataFrame, order_line: DataFrame) -> DataFram
 
 
 def daily_indicators(order_line: DataFrame, order_payment: DataFrame) -> DataFrame:
-    from tessera.operators.relational import full_outer_by_keys
-
     lines = newest_line_versions(order_line, nonzero_only=False).where(F.col("state_c_f") != "CANCELLED")
     billed = lines.groupBy(
         F.to_date("create_time").alias("day"), "tenant_id", F.col("shop_id").alias("project_id")
@@ -275,8 +271,6 @@ def daily_indicators(order_line: DataFrame, order_payment: DataFrame) -> DataFra
 
 
 def customer_statement(order_line: DataFrame, user_order: DataFrame, order_payment: DataFrame) -> DataFrame:
-    from tessera.operators.relational import full_outer_by_keys
-
     orders = user_order.select("order_id", "tenant_id", F.col("user_id").alias("customer_id"))
     lines = newest_line_versions(order_line, nonzero_only=False).where(F.col("state_c_f") != "CANCELLED")
     billed = (

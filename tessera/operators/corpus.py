@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from html.parser import HTMLParser
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +22,7 @@ from tessera.functions.tokens import (
     spaced_tokens_py,
     token_count,
 )
-from tessera.operators.relational import spread
+from tessera.operators.relational import ordered_join, spread
 from tessera.session import ship_package
 
 PAGE_SIZE = 500
@@ -211,10 +212,8 @@ def url_features(pages: DataFrame) -> DataFrame:
 # --- web pages ----------------------------------------------------------------------------------
 
 
-def _page_text(html: str) -> tuple[str, str]:
+def page_text(html: str) -> tuple[str, str]:
     """Title and visible text of one page: tags add no separator, script and style are dropped."""
-    from html.parser import HTMLParser
-
     class Collector(HTMLParser):
         def __init__(self):
             super().__init__(convert_charrefs=True)
@@ -248,7 +247,7 @@ def _pages_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for b in batches:
         titles, texts = [], []
         for h in b["html"]:
-            title, text = _page_text(h)
+            title, text = page_text(h)
             titles.append(title)
             texts.append(text)
         yield pd.DataFrame({"page_id": b["page_id"], "title": titles, "body": texts})
@@ -292,8 +291,6 @@ def tables_to_markdown(df: DataFrame, group: str, order: list[str]) -> DataFrame
     rows = rows.select(group, *order, F.array_compact(F.array(*kept)).alias("_head"),
                        F.concat(F.lit("| "), F.array_join(F.array_compact(F.array(*cells)), " | "), F.lit(" |"))
                        .alias("_line"))
-    from tessera.operators.relational import ordered_join
-
     body = rows.groupBy(group).agg(F.first("_head").alias("_head"),
                                    ordered_join(F.col("_line"), [F.col(o) for o in order], "\n").alias("_body"))
     header = F.concat(F.lit("| "), F.array_join("_head", " | "), F.lit(" |\n|"),

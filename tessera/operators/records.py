@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.times import normalize_time, strip_ws
+from tessera.functions.times import epoch_millis_to_wall, normalize_time, strip_ws
 from tessera.operators.relational import spread
 
 # Source tables of the space dimension carried by the change stream.
@@ -161,8 +161,6 @@ def partial_update_state(changes: DataFrame) -> DataFrame:
 
 def change_activity(accepted_with_attrs: DataFrame) -> DataFrame:
     """Aggregate form of the change activity per (table_name, day)."""
-    from tessera.functions.times import epoch_millis_to_wall
-
     op_ts = F.try_element_at(F.col("attributes"), F.lit("op_ts"))
     day = F.to_date(epoch_millis_to_wall(F.when(op_ts.rlike(r"^[0-9]{1,15}$"), op_ts.try_cast("bigint"))))
     deleted = F.try_element_at(F.col("field_map"), F.lit("delete_flag")) == "1"

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import corpus as co
+from tessera.operators import inference as inf
 from tessera.operators import retrieval as rt
 from tessera.session import run_dir
 from tessera.sources import sinks
@@ -181,25 +182,21 @@ def refresh_chunks(spark: SparkSession, base: str, target: str | None = None) ->
 
 def embed_chunks(spark: SparkSession, base: str) -> DataFrame:
     """Embeddings of the first 2,000 characters of every chunk (built-in hashing embedder)."""
-    from tessera.operators.inference import embed_chunks as embed
-
-    return embed(stored_chunks(spark, base))
+    return inf.embed_chunks(stored_chunks(spark, base))
 
 
 def hybrid_search(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     """Top ``k`` chunks per benchmark query by reciprocal rank fusion of the BM25
     ranking and a vector ranking, with pinned opening chunks first when the
     corpus is a single document."""
-    from tessera.operators.inference import embed_texts
-
     chunks = stored_chunks(spark, base)
     queries = Tables(spark, base).benchmark
     depth = rt.fusion_depth(k)
     keyword = rt.rank_scores(rt.bm25_scores(chunks, queries, index=stored_index(spark, chunks)), top=depth)
     ids = sinks.overwrite_table(chunks.select("doc_id", "chunk_id", "content").withColumn(
         "tid", F.monotonically_increasing_id()), run_dir(spark, "chunk_ids"))
-    targets = embed_texts(ids, ["tid"], "content").withColumnRenamed("embedding", "vec")
-    qvec = embed_texts(queries, ["item_id"], "text").select(F.col("item_id").alias("qid"), F.col("embedding").alias("vec"))
+    targets = inf.embed_texts(ids, ["tid"], "content").withColumnRenamed("embedding", "vec")
+    qvec = inf.embed_texts(queries, ["item_id"], "text").select(F.col("item_id").alias("qid"), F.col("embedding").alias("vec"))
     nearest = rt.block_topk(qvec, targets, depth, metric="cosine")
     vector = nearest.join(ids.select("tid", "doc_id", "chunk_id"), "tid").select(
         F.col("qid").alias("item_id"), "doc_id", "chunk_id", "rank")

@@ -9,7 +9,6 @@ checkpoint; replayed micro-batches change nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.plans.records import RECORDS_CTE, SPACE_DIM_BODY, SPACE_TABLES_CTE
 from tessera.session import run_dir

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.tokens import token_count
+from tessera.operators.corpus import page_text
 from tessera.session import ship_package
 
 # A decoder turns file bytes into pages, each a list of paragraphs.
@@ -101,9 +103,7 @@ def _text_pages(data: bytes) -> list[list[str]]:
 
 
 def _html_pages(data: bytes) -> list[list[str]]:
-    from tessera.operators.corpus import _page_text
-
-    title, body = _page_text(decode_text(data)[0])
+    title, body = page_text(decode_text(data)[0])
     paras = [p.strip() for p in body.split("\n")]
     return [([title] if title else []) + [p for p in paras if p]]
 
@@ -159,8 +159,6 @@ def read_documents(spark: SparkSession, folder: str, decoders: dict[str, Decoder
     to a function from bytes to pages of paragraphs); a file without a
     decoder, or one whose decoder fails, becomes a single error row.
     """
-    from tessera.functions.tokens import token_count
-
     merged = {**DEFAULT_DECODERS, **(decoders or {})}
     ship_package(spark)
     files = list_files(spark, folder).select("path", "content")

@@ -11,7 +11,6 @@ import os
 import tempfile
 import zipfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import evaluation as ev
