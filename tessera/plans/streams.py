@@ -19,18 +19,18 @@ from tessera.streaming import records as rs
 
 
 def record_stream_load(spark: SparkSession, base: str, root: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, compact_every: int = 16) -> DataFrame:
     """Load the change-record stream into keyed current-state tables (and a quarantine)."""
     root = root or run_dir(spark, "record_load")
-    rs.load_records(spark, base, root, max_files_per_trigger)
+    rs.load_records(spark, base, root, max_files_per_trigger, compact_every)
     return rs.keyed_state(spark, root).select("table_name", "id", "seq", "fields")
 
 
 def space_dim_stream(spark: SparkSession, base: str, root: str | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None, compact_every: int = 16) -> DataFrame:
     """Keep the space dimension current while change records stream in."""
     root = root or run_dir(spark, "space_dim_stream")
-    rs.maintain_space_dim(spark, base, root, max_files_per_trigger)
+    rs.maintain_space_dim(spark, base, root, max_files_per_trigger, compact_every)
     return rs.maintained_dim(spark, root)
 
 

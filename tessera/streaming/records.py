@@ -11,6 +11,11 @@ Layout under ``root``:
 - ``dim/batch_id=<n>``: recomputed dimension rows of the spaces batch ``n``
   touched, with an ``alive`` flag; the maintained dimension is the newest row
   per space id that is alive.
+
+Every ``compact_every`` batches the merged state of ``tables`` and ``dim`` is
+committed as ``_snapshot/version=<n>``; readers start from the newest
+snapshot and merge only later batches, so a batch reads the current state
+plus a few deltas rather than the whole change history.
 """
 
 from __future__ import annotations
@@ -21,7 +26,7 @@ from pyspark.sql import functions as F
 from tessera.operators import records as rec
 from tessera.operators import space as sp
 from tessera.operators.relational import latest_per_key
-from tessera.streaming.source import read_batches, run_batches, stream_table, write_batch
+from tessera.streaming.source import read_compacted, run_batches, stream_table, write_batch, write_snapshot
 
 DIM_COLUMNS = (
     "the_key", "id", "tenant_id", "project_id", "type", "source_id", "level1_format_name", "level2_format_name",
@@ -44,9 +49,7 @@ def keyed_state(spark: SparkSession, root: str, upto_batch: int | None = None,
                 keys: DataFrame | None = None) -> DataFrame:
     """Current rows ``(table_name, id, seq, fields)`` of every source table, as of
     ``upto_batch`` (inclusive) and, with ``keys``, only for those ``(table_name, id)``."""
-    log = read_batches(spark, f"{root}/tables")
-    if upto_batch is not None:
-        log = log.where(F.col("batch_id") <= upto_batch)
+    log = read_compacted(spark, f"{root}/tables", upto_batch)
     if keys is not None:
         k = keys.select(F.col("table_name").alias("_t"), F.col("id").alias("_i")).distinct()
         log = log.join(k, (log["table_name"] == k["_t"]) & log["id"].eqNullSafe(k["_i"]), "left_semi")
@@ -59,12 +62,15 @@ def _write_records(acc: DataFrame, rej: DataFrame, root: str, batch_id: int) ->
     write_batch(rej, f"{root}/quarantine", batch_id)
 
 
-def load_records(spark: SparkSession, base: str, root: str, max_files_per_trigger: int | None = None) -> None:
+def load_records(spark: SparkSession, base: str, root: str, max_files_per_trigger: int | None = None,
+                 compact_every: int = 16) -> None:
     """Stream ``space_change`` into keyed tables and a quarantine, resumable from ``root``'s checkpoint."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         acc, rej = _accepted(batch)
         _write_records(acc, rej, root, batch_id)
+        if batch_id > 0 and batch_id % compact_every == 0:
+            _compact(spark, root, batch_id, with_dim=False)
 
     run_batches(stream_table(spark, base, "space_change", max_files_per_trigger), handle, f"{root}/_checkpoint")
 
@@ -105,14 +111,26 @@ def affected_spaces(changed: DataFrame, before: DataFrame, after: DataFrame) ->
     return changed_of("spc_space").unionByName(by_source).distinct()
 
 
+def _dim_state(spark: SparkSession, root: str, upto_batch: int | None = None) -> DataFrame:
+    """Newest dimension row per space id (alive or removed), with the batch that wrote it."""
+    log = read_compacted(spark, f"{root}/dim", upto_batch)
+    return latest_per_key(log, ["id"], [F.col("batch_id").desc()])
+
+
 def maintained_dim(spark: SparkSession, root: str) -> DataFrame:
     """The maintained space dimension: newest alive row per space id."""
-    log = read_batches(spark, f"{root}/dim")
-    newest = latest_per_key(log, ["id"], [F.col("batch_id").desc()])
-    return newest.where(F.col("alive")).select(*DIM_COLUMNS)
+    return _dim_state(spark, root).where(F.col("alive")).select(*DIM_COLUMNS)
+
+
+def _compact(spark: SparkSession, root: str, batch_id: int, with_dim: bool) -> None:
+    state = keyed_state(spark, root, batch_id)
+    write_snapshot(state, f"{root}/tables", batch_id)
+    if with_dim:
+        write_snapshot(_dim_state(spark, root, batch_id), f"{root}/dim", batch_id)
 
 
-def maintain_space_dim(spark: SparkSession, base: str, root: str, max_files_per_trigger: int | None = None) -> None:
+def maintain_space_dim(spark: SparkSession, base: str, root: str, max_files_per_trigger: int | None = None,
+                       compact_every: int = 16) -> None:
     """Stream ``space_change`` and keep the space dimension current, resumable from ``root``'s checkpoint.
 
     Per micro-batch: load the records, find the spaces the batch can affect,
@@ -137,5 +155,7 @@ def maintain_space_dim(spark: SparkSession, base: str, root: str, max_files_per_
         write_batch(rows.unionByName(removed), f"{root}/dim", batch_id)
         targets.unpersist()
         acc.unpersist()
+        if batch_id > 0 and batch_id % compact_every == 0:
+            _compact(spark, root, batch_id, with_dim=True)
 
     run_batches(stream_table(spark, base, "space_change", max_files_per_trigger), handle, f"{root}/_checkpoint")

@@ -56,3 +56,37 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[
 
 def read_batches(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.option("basePath", root).parquet(root)
+
+
+def _committed_versions(spark: SparkSession, folder: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def read_compacted(spark: SparkSession, root: str, upto_batch: int | None = None) -> DataFrame:
+    """Rows of a batch-labelled table as of ``upto_batch``: the newest snapshot at or
+    before it plus the batches written after that snapshot (not yet merged)."""
+    versions = [v for v in _committed_versions(spark, f"{root}/_snapshot")
+                if upto_batch is None or v <= upto_batch]
+    log = read_batches(spark, root)
+    if upto_batch is not None:
+        log = log.where(F.col("batch_id") <= upto_batch)
+    if not versions:
+        return log
+    v = versions[-1]
+    snap = spark.read.parquet(f"{root}/_snapshot/version={v}")
+    return snap.unionByName(log.where(F.col("batch_id") > v), allowMissingColumns=True)
+
+
+def write_snapshot(merged: DataFrame, root: str, version: int) -> None:
+    """Commit the merged state as of ``version``; a replay rewrites the same version."""
+    merged.write.mode("overwrite").parquet(f"{root}/_snapshot/version={version}")

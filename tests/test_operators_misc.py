@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import io
 import os
+import sys
 import tempfile
 import zipfile
 
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tessera.operators import evaluation as ev
@@ -19,7 +21,8 @@ from tessera.operators import keyvalue as kv
 from tessera.operators import messages as msg
 
 
-# Module-level so executors can import them by reference.
+# The models and tools below run on executors, which cannot import this test module; it travels by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def echo_model(prompts):

@@ -99,3 +99,11 @@ def test_record_load_and_files_match_sql(spark, request, which):
     base = request.getfixturevalue(which)
     assert_same(streams.record_stream_load(spark, base), base, streams.RECORD_STREAM_LOAD_SQL)
     assert_same(streams.load_files_export(spark, base), base, streams.LOAD_FILES_EXPORT_SQL)
+
+
+def test_compacted_streams_equal_batch(spark, split_base, mid_dir):
+    got = streams.space_dim_stream(spark, split_base, max_files_per_trigger=1, compact_every=1)
+    assert_same(got, mid_dir, streams.SPACE_DIM_STREAM_SQL)
+    loaded = streams.record_stream_load(spark, split_base, max_files_per_trigger=1, compact_every=2)
+    want = records.record_state(spark, mid_dir).select("table_name", "id", "seq", "fields")
+    assert rows_of(loaded) == rows_of(want)
