@@ -264,3 +264,19 @@ def test_extract_pages(spark):
     pages = spark.createDataFrame([(1, "u", html)], "page_id bigint, url string, html string")
     got = [(r.title, r.para_id, r.text) for r in extract_pages(pages).orderBy("para_id").collect()]
     assert got == [("Hi", 0, "HomeFirst   para"), ("Hi", 1, "Second")]
+
+
+def test_match_roster_and_figures(spark):
+    from tessera.operators.chat import match_roster
+    from tessera.operators.conversations import extract_code_or_json
+    from tessera.operators.corpus import figure_paths
+
+    msgs = spark.createDataFrame([(1, "hi @Anna please, @Bob!"), (2, "no mention"), (3, "@Zed @Ann")],
+                                 "mid int, str_content string")
+    roster = spark.createDataFrame([("Ann", 0), ("Anna", 1), ("Bob", 2)], "name string, roster_pos int")
+    got = sorted((r.mid, r.pos, r.name) for r in match_roster(msgs, roster, ["mid"]).collect())
+    assert got == [(1, 0, "Ann"), (1, 1, "Bob"), (3, 1, "Ann")]
+    t = spark.createDataFrame([("saved to workspace/fig-1.png and ![c](out/chart.svg)", '{"code": "x = 1"}')],
+                              "a string, b string")
+    r = t.select(figure_paths(F.col("a")).alias("f"), extract_code_or_json(F.col("b")).alias("c")).collect()[0]
+    assert r.f == ["workspace/fig-1.png", "out/chart.svg"] and r.c == "x = 1"
