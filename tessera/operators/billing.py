@@ -296,3 +296,28 @@ def customer_statement(order_line: DataFrame, user_order: DataFrame, order_payme
         "customer_id", "month",
         *[F.coalesce(F.col(c), z).cast("decimal(18,2)").alias(c) for c in ("billed", "paid", "outstanding", "received")],
     )
+
+
+# Age buckets of outstanding arrears, in months after the receivable month.
+AGING_BUCKETS = (("current", None, 0), ("1-3", 1, 3), ("4-6", 4, 6), ("7-12", 7, 12), ("over_12", 13, None))
+
+
+def arrears_aging(order_line: DataFrame, as_of=None) -> DataFrame:
+    """Outstanding arrears per project and age bucket.
+
+    Lines are the newest version per (id, tenant), not cancelled, with a
+    positive balance.  Age is the number of whole months from the receivable
+    month to ``as_of`` (a month-start date; by default the latest receivable
+    month among those lines, found by a scalar subquery)."""
+    lines = newest_line_versions(order_line, nonzero_only=False).where(
+        (F.col("state_c_f") != "CANCELLED") & (F.col("balance_amount") > 0))
+    month = F.to_date(F.try_to_timestamp(F.col("receivable_month"), F.lit("yyyy-MM-dd")))
+    lines = lines.withColumn("_m", month).where(F.col("_m").isNotNull())
+    ref = F.lit(as_of) if as_of is not None else lines.select(F.max("_m")).scalar()
+    age = (F.year(ref) * 12 + F.month(ref)) - (F.year("_m") * 12 + F.month("_m"))
+    bucket = None
+    for name, lo, hi in AGING_BUCKETS:
+        cond = (age >= lo if lo is not None else F.lit(True)) & (age <= hi if hi is not None else F.lit(True))
+        bucket = F.when(cond, name) if bucket is None else bucket.when(cond, name)
+    return lines.groupBy(F.col("shop_id").alias("project_id"), bucket.alias("bucket")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines"), F.sum("balance_amount").cast("decimal(18,2)").alias("arrears"))

@@ -107,6 +107,11 @@ def customer_statement(spark: SparkSession, base: str) -> DataFrame:
     return ops.customer_statement(t.order_line, t.user_order, t.order_payment)
 
 
+def arrears_aging(spark: SparkSession, base: str) -> DataFrame:
+    """Outstanding arrears per project by months overdue, as of the latest receivable month."""
+    return ops.arrears_aging(Tables(spark, base).order_line)
+
+
 # --- DuckDB statements of the same results -------------------------------------------
 
 _NEWEST_LINES = """
@@ -295,3 +300,15 @@ SELECT coalesce(b.customer_id, c.customer_id) AS customer_id, coalesce(b.month,
        CAST(coalesce(c.received, 0) AS DECIMAL(18,2)) AS received
 FROM b FULL OUTER JOIN c ON b.customer_id IS NOT DISTINCT FROM c.customer_id AND b.month IS NOT DISTINCT FROM c.month
 """
+
+ARREARS_AGING_SQL = f"""
+WITH l AS (SELECT *, CAST(try_strptime(receivable_month, '%Y-%m-%d') AS DATE) AS m FROM ({NEWEST_LINES_SQL})
+           WHERE state_c_f <> 'CANCELLED' AND balance_amount > 0),
+a AS (SELECT *, (year(r) * 12 + month(r)) - (year(m) * 12 + month(m)) AS age
+      FROM l, (SELECT max(m) AS r FROM l WHERE m IS NOT NULL) WHERE m IS NOT NULL)
+SELECT shop_id AS project_id,
+       CASE WHEN age <= 0 THEN 'current' WHEN age <= 3 THEN '1-3' WHEN age <= 6 THEN '4-6'
+            WHEN age <= 12 THEN '7-12' ELSE 'over_12' END AS bucket,
+       CAST(count(*) AS BIGINT) AS lines, CAST(sum(balance_amount) AS DECIMAL(18,2)) AS arrears
+FROM a GROUP BY ALL
+"""

@@ -23,6 +23,7 @@ CASES = [
     (b.payment_orphans, b.PAYMENT_ORPHANS_SQL),
     (b.daily_indicators, b.DAILY_INDICATORS_SQL),
     (b.customer_statement, b.CUSTOMER_STATEMENT_SQL),
+    (b.arrears_aging, b.ARREARS_AGING_SQL),
 ]
 
 
