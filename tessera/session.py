@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import threading
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +40,7 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 
 _SHIPPED: set[str] = set()
+_SHIP_LOCK = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -47,13 +51,16 @@ def ship_package(spark: SparkSession) -> None:
     The package is zipped into the shared folder and added with
     ``addPyFile``, which Spark distributes to every executor.
     """
-    import os
-    import zipfile
-
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
-        return
+    with _SHIP_LOCK:
+        if app in _SHIPPED:
+            return
+        _ship(spark, sc)
+        _SHIPPED.add(app)
+
+
+def _ship(spark: SparkSession, sc) -> None:
     root = os.path.dirname(os.path.abspath(__file__))
     folder = run_dir(spark, "pyfiles")
     local = folder[len("file:"):] if folder.startswith("file:") else folder
@@ -68,4 +75,3 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(dirpath, f)
                     z.write(full, os.path.join("tessera", os.path.relpath(full, root)))
     sc.addPyFile(path)
-    _SHIPPED.add(app)
