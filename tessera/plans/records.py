@@ -36,12 +36,13 @@ def route_counts(spark: SparkSession, base: str) -> DataFrame:
 def current_source_rows(spark: SparkSession, base: str, store: bool = True) -> DataFrame:
     """Keyed current state of every source table: newest accepted record per (table_name, id).
 
-    With ``store`` the state is written once under the shared folder and read
-    back, so the six typed source tables derived from it do not each re-parse
-    the change records.
+    With ``store`` the state is written once under the shared folder,
+    partitioned by source table, and read back: the six typed source tables
+    derived from it neither re-parse the change records nor scan each other's
+    rows.
     """
     cur = rec.current_rows(rec.accepted_records(Tables(spark, base).space_change))
-    return sinks.overwrite_table(cur, run_dir(spark, "space_sources")) if store else cur
+    return sinks.overwrite_table(cur, run_dir(spark, "space_sources"), ("table_name",)) if store else cur
 
 
 def record_state(spark: SparkSession, base: str) -> DataFrame:

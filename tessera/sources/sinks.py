@@ -29,10 +29,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def overwrite_table(df: DataFrame, target: str) -> DataFrame:
-    """Replace the table at ``target`` with ``df`` and return the table read back."""
-    df.write.mode("overwrite").parquet(target)
-    return df.sparkSession.read.parquet(target)
+def overwrite_table(df: DataFrame, target: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Replace the table at ``target`` with ``df`` and return the table read back
+    (with the original column order, partition columns included)."""
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(target)
+    return df.sparkSession.read.parquet(target).select(*df.columns)
 
 
 def partition_value_text(value) -> str:

@@ -55,3 +55,27 @@ def test_object_code_parts(spark):
     )
     got = [(r[0], r[1]) for r in df.select(object_type("c"), object_id("c")).collect()]
     assert got == [("PLANHOUSE", 123), ("CONTRACT", None), ("NOSEP", None), ("A", None), (None, None), ("A", None)]
+
+
+def test_arrears_aging_buckets(spark):
+    import datetime as dt
+
+    from tessera.operators.billing import arrears_aging
+
+    # Order lines made up for the test: one line per age, plus a cancelled and a settled one.
+    rows = [(i, 1, 1, None, 10, 1, "X|1", m, "NORMAL", 100101, state, "100.00", "0.00", bal, None, dt.datetime(2024, 1, 1),
+             None) for i, m, state, bal in [
+        (1, "2024-06-01", "UNPAID", "5.00"), (2, "2024-04-01", "UNPAID", "5.00"), (3, "2024-01-01", "UNPAID", "5.00"),
+        (4, "2023-08-01", "UNPAID", "5.00"), (5, "2022-06-01", "UNPAID", "5.00"), (6, "2024-05-01", "CANCELLED", "5.00"),
+        (7, "2024-05-01", "PAID", "0.00")]]
+    schema = ("id bigint, tenant_id bigint, order_id bigint, relation_order_id bigint, shop_id bigint, product_id bigint, "
+              "charge_object_code string, receivable_month string, type string, business_code int, state_c_f string, "
+              "total_amount string, pay_amount string, balance_amount string, receivable_id bigint, "
+              "create_time timestamp_ntz, update_time timestamp_ntz")
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame(rows, schema)
+    for c in ("total_amount", "pay_amount", "balance_amount"):
+        df = df.withColumn(c, F.col(c).cast("decimal(18,2)"))
+    got = {r.bucket: r.lines for r in arrears_aging(df, dt.date(2024, 6, 1)).collect()}
+    assert got == {"current": 1, "1-3": 1, "4-6": 1, "7-12": 1, "over_12": 1}
