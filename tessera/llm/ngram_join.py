@@ -211,40 +211,46 @@ def near_copies(df: DataFrame, key: str = "doc_id", text: str = "text", size: in
     folder = run_dir(spark, "near-copies")
     docs = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
     signed = _stored(_signatures(docs, size, share), f"{folder}/signed")
-    sets = signed.where("n > 0").groupBy("set_id").agg(F.min("key").alias("key"), F.min("group_id").alias("group_id"))
-    sets = _stored(sets, f"{folder}/sets")
-    groups = signed.where("n > 0").dropDuplicates(["group_id"]).select("group_id", "n", *PARITY, "prefix")
-    listed = groups.select("group_id", "n", *PARITY, F.posexplode("prefix").alias("pos", "token"))
+    sets = _stored(signed.where("n > 0").groupBy("set_id").agg(
+        F.min("key").alias("key"), *[F.min(c).alias(c) for c in ("group_id", "n", *PARITY)]), f"{folder}/sets")
+    groups = signed.where("n > 0").groupBy("group_id").agg(
+        F.first("prefix").alias("prefix"), F.min("n").alias("n"), (F.min("set_id") < F.max("set_id")).alias("several"))
+    listed = groups.select("group_id", "n", "several", F.posexplode("prefix").alias("pos", "token"))
+    # One pair of sets that share an n-gram is settled by the first pass; more than that can need the second.
     central = listed.groupBy("token").agg(
-        F.count("*").alias("many"), F.min(F.struct("pos", "group_id")).alias("c")).where("many > 1")
-    shared = _stored(listed.join(central.select("token", F.col("c.group_id").alias("central_id")), "token"), f"{folder}/shared")
+        F.count("*").alias("many"), ((F.count("*") > 2) | F.max("several")).alias("again"),
+        F.min(F.struct("pos", "group_id", "n")).alias("c")).where("many > 1").select(
+        "token", "again", *[F.col(f"c.{c}").alias(f"other_{c}") for c in ("pos", "group_id", "n")])
+    partner = (F.col("group_id") != F.col("other_group_id")) & _possible(share)
+    shared = _stored(listed.drop("several").join(central, "token").where(F.col("again") | partner), f"{folder}/shared")
 
     # First pass: each group against the central group of each n-gram that it shares.
-    hub = shared.where("group_id = central_id").drop("central_id")
-    near = shared.where("group_id <> central_id").join(_other(hub, "token"), "token").where(
-        _possible(share) & _differences_fit(share)).select("group_id", "other_group_id").distinct()
-    head = sets.groupBy("group_id").agg(F.min("set_id").alias("head"))
-    stars = near.join(head.select("group_id", F.col("head").alias("set_id")), "group_id").join(
-        head.select(F.col("group_id").alias("other_group_id"), F.col("head").alias("other_set_id")), "other_group_id")
+    near = shared.where(partner).select("group_id", "other_group_id").distinct()
+    head = sets.groupBy("group_id").agg(F.min("set_id").alias("head"), *[F.min(c).alias(c) for c in ("n", *PARITY)])
+    stars = near.join(head, "group_id").join(_other(head), "other_group_id").where(_differences_fit(share)).select(
+        F.col("head").alias("set_id"), F.col("other_head").alias("other_set_id"))
     inner = sets.join(head, "group_id").where("set_id <> head").select("set_id", F.col("head").alias("other_set_id"))
-    pairs = _stored(stars.select("set_id", "other_set_id").union(inner), f"{folder}/stars")
+    pairs = _stored(stars.union(inner), f"{folder}/stars")
     links = _stored(_verified(pairs, sets, docs, size, share), f"{folder}/links")
     parts = _stored(connected_components(links), f"{folder}/parts")
 
     # Second pass: what shares an n-gram but lies in different components so far.
     placed = sets.join(parts.withColumnRenamed("vertex", "set_id"), "set_id", "left").select(
-        "set_id", "group_id", F.coalesce("component", "set_id").alias("component"))
-    pieces = placed.groupBy("group_id", "component").agg(F.count("*").alias("members"))
-    spots = shared.join(pieces.select("group_id", "component"), "group_id")
+        "set_id", "group_id", F.coalesce("component", "set_id").alias("component"), *PARITY)
+    pieces = placed.groupBy("group_id", "component").agg(*[F.min(p).alias(p) for p in PARITY])
     centre = pieces.groupBy("group_id").agg(F.min("component").alias("central_component")).withColumnRenamed("group_id", "central_id")
-    spots = _stored(spots.join(centre, "central_id").drop("central_id"), f"{folder}/spots")
+    spots = shared.where("again").select("token", "pos", "n", "group_id", F.col("other_group_id").alias("central_id"))
+    spots = _stored(spots.join(pieces, "group_id").join(centre, "central_id").drop("central_id"), f"{folder}/spots")
     loose = spots.where("component <> central_component").drop("central_component")
     apart = loose.join(_other(spots, "token"), "token").where(
         (F.col("component") != F.col("other_component")) & _possible(share) & _differences_fit(share)
         & ((F.col("other_component") == F.col("other_central_component")) | (F.col("component") < F.col("other_component"))))
     apart = apart.select("group_id", "component", "other_group_id", "other_component").distinct()
-    members = apart.join(placed, ["group_id", "component"]).join(_other(placed), ["other_group_id", "other_component"])
-    rest = _stored(members.select("set_id", "other_set_id").distinct(), f"{folder}/rest")
+    members = apart.join(placed, ["group_id", "component"]).join(
+        _other(placed), ["other_group_id", "other_component"])
+    alike = placed.join(_other(placed, "group_id"), "group_id").where("component < other_component")
+    rest = members.select("set_id", "other_set_id").union(alike.select("set_id", "other_set_id")).distinct()
+    rest = _stored(rest, f"{folder}/rest")
     late = _verified(rest, sets, docs, size, share)
     whole = connected_components(_stored(late, f"{folder}/late").union(links))
 
