@@ -9,7 +9,7 @@ task; a single longer text forms a slice of its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -98,11 +98,22 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def span_hasher(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes the byte runs from ``start`` to ``end`` (exclusive) of ``data``.
+
+    Equal runs have equal hashes; different ones differ but for a chance of
+    about 2**-64.
+    """
+    up, down = _powers(max(21, int(len(data)).bit_length()))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * up[:len(data)], out=sums[1:])
+    return lambda start, end: mix((sums[end] - sums[start]) * down[start])
+
+
 def find_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> Words:
     """The words of the texts whose bytes lie in ``data`` between ``offsets``.
 
-    A word never reaches over the end of its text.  Equal words have equal
-    hashes; different ones differ but for a chance of about 2**-64.
+    A word never reaches over the end of its text.
     """
     if not len(data):
         empty = np.zeros(0, np.int64)
@@ -115,11 +126,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> Word
     opens[edges] = inside[edges]
     closes[edges - 1] = inside[edges - 1]
     start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    up, down = _powers(max(21, int(len(data)).bit_length()))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * up[:len(data)], out=sums[1:])
-    hashes = mix((sums[end] - sums[start]) * down[start])
-    return Words(start, end, np.searchsorted(offsets, start, "right") - 1, hashes)
+    return Words(start, end, np.searchsorted(offsets, start, "right") - 1, span_hasher(data)(start, end))
 
 
 def hash_windows(words: np.ndarray, size: int) -> np.ndarray:
