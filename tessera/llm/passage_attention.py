@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import arrays
+from tessera.llm.samples import in_part, labelled_texts
 from tessera.session import ship_package
 from tessera.sources.tables import read_table
 
@@ -129,8 +130,8 @@ def train(features: np.ndarray, first: np.ndarray, labels: np.ndarray, size: int
     return AttentionModel(mean, scale, *weights)
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "label", sample: int = SAMPLE) -> AttentionModel | None:
-    """Learn from at most ``sample`` rows, chosen by the hash of their text; rows without label are left out.
+def fit(labelled: DataFrame, text: str = "text", label: str = "label") -> AttentionModel | None:
+    """Learn from a table of bounded size, such as ``labelled_texts`` gives; rows without label are left out.
 
     Of a long text, ``SAMPLE_PASSAGES`` passages spread over it are used.  With
     no labelled row there is no model.
@@ -149,8 +150,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "label", sample: i
                     [pa.array(rows, pa.binary()), batch.column(1).slice(s.first, s.last - s.first)], ["features", "label"])
 
     rows = labelled.where(F.col(label).isNotNull()).select(F.col(text).alias("text"), F.col(label).cast("double").alias("label"))
-    chosen = rows.orderBy(F.xxhash64("text"), "label").limit(sample)
-    found = chosen.mapInArrow(describe, "features binary, label double").collect()
+    found = rows.mapInArrow(describe, "features binary, label double").collect()
     if not found:
         return None
     bags = [np.frombuffer(r.features, np.float32).reshape(-1, FEATURES) for r in found]
@@ -181,17 +181,14 @@ def score_quality(df: DataFrame, model: AttentionModel | None, text: str = "text
     return rows.mapInArrow(run, f"row {kind}, score double").select(*[F.col("row")[c].alias(c) for c in kept], F.col("score").alias(into))
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame, label: str, parts: int, held_out: int) -> DataFrame:
-    """``(text, label)`` of labelled documents outside the held-out part, by the checksum of their id."""
-    part = F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
-    return docs.select("doc_id", "text").join(labels.select("doc_id", F.col(label).alias("label")), "doc_id").where(
-        part != held_out).select("text", "label")
+def document_quality(spark: SparkSession, base: str) -> AttentionModel | None:
+    """The model of ``quality`` from two thirds of the labelled ``documents``."""
+    labels = read_table(spark, base, "labels").where(~in_part("doc_id", 3, 1))
+    return fit(labelled_texts(read_table(spark, base, "documents"), labels, "quality", SAMPLE))
 
 
 def quality_scores(spark: SparkSession, base: str) -> DataFrame:
-    """Quality of all ``documents``, learned from two thirds of the labelled ones."""
-    docs = read_table(spark, base, "documents")
-    model = fit(labelled_documents(docs, read_table(spark, base, "labels"), "quality", 3, 1))
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
-    return score_quality(docs.select("doc_id", "text"), model).select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    """Quality of all ``documents``; the third that is held out has no part in the model."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    return score_quality(docs, document_quality(spark, base)).select(
+        "doc_id", in_part("doc_id", 3, 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
