@@ -35,7 +35,7 @@ REMEMBERED = 600_000
 _NONE = np.int64(2 ** 62)
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letter that stands for each byte in a vocabulary file: itself if it prints, else from 256 on."""
     prints = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in prints]
@@ -47,7 +47,7 @@ class BytePairEncoder:
 
     def __init__(self, description: str):
         whole = json.loads(description)
-        letters, vocabulary = _byte_letters(), whole["model"]["vocab"]
+        letters, vocabulary = byte_letters(), whole["model"]["vocab"]
         special = {t["content"]: t["id"] for t in whole.get("added_tokens") or []}
         self.special = special
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")") if special else None

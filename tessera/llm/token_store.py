@@ -32,14 +32,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm import arrays
-from tessera.llm.byte_pairs import read_description
+from tessera.llm.byte_pairs import byte_letters, read_description
 from tessera.session import run_dir, ship_package
 from tessera.sources.tables import read_table
 
 #: Characters of text in a shard, on average.
 SHARD_CHARS = 16_000_000
 #: Words that a Python worker remembers the ids of.
-REMEMBERED = 700_000
+REMEMBERED = 1_400_000
 #: Keys in a bucket of the perfect hash, on average.
 BUCKET = 4
 SHARD_SCHEMA = ("shard int, width int, documents long, tokens long, keys binary, starts binary, "
@@ -114,21 +114,47 @@ class WordEncoder:
         self.library.no_truncation()
         self.library.no_padding()
         self.width = 2 if self.library.get_vocab_size(with_added_tokens=True) <= 1 << 16 else 4
+        self.model, self.letters = self.library.model, {byte: letter for letter, byte in byte_letters().items()}
         self.known: dict[str, bytes] = {"": b""}
+        #: Whether plain words can skip the library's normalising and splitting, which leave them as they are.
+        self.direct = all(self._plain(w) == self._whole([w])[0] for w in ("word", "naïve", "über", "x", ","))
+        self.lowers = self._whole(["ABC"]) == self._whole(["abc"])
+
+    def _plain(self, word: str) -> bytes:
+        """Ids of one lower-case word of Latin letters, or of one mark."""
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(self.letters)
+        return np.array([t.id for t in self.model.tokenize(word)], f"<u{self.width}").tobytes()
+
+    def _whole(self, words: Sequence[str]) -> list[bytes]:
+        """Ids of each word, from one call of the library."""
+        found = self.library.encode(" ".join(words), add_special_tokens=False)
+        starts = np.cumsum([0, *[len(w) + 1 for w in words]])
+        owner = np.searchsorted(starts, [a for a, _ in found.offsets], "right") - 1
+        ids, at = np.array(found.ids, f"<u{self.width}").tobytes(), (np.searchsorted(owner, np.arange(len(words) + 1)) * self.width).tolist()
+        return [ids[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
 
     def _learn(self, words: Sequence[str]) -> None:
-        for k in range(0, len(words), 100):
-            part = words[k:k + 100]
-            found = self.library.encode(" ".join(part), add_special_tokens=False)
-            starts = np.cumsum([0, *[len(w) + 1 for w in part]])
-            owner = np.searchsorted(starts, [a for a, _ in found.offsets], "right") - 1
-            ids, at = np.array(found.ids, f"<u{self.width}").tobytes(), (np.searchsorted(owner, np.arange(len(part) + 1)) * self.width).tolist()
-            self.known.update(zip(part, [ids[a:b] for a, b in zip(at[:-1], at[1:], strict=True)], strict=True))
+        known, rest = self.known, []
+        for word in words:
+            stem, mark = (word[:-1], word[-1]) if word[-1] in ".," else (word, "")
+            if self.direct and stem.isalpha() and stem.islower() and max(stem) < "\u0180":
+                if stem not in known:
+                    known[stem] = self._plain(stem)
+                if mark:
+                    known[word] = known[stem] + self._plain(mark)
+            else:
+                rest.append(word)
+        for k in range(0, len(rest), 100):
+            part = rest[k:k + 100]
+            known.update(zip(part, self._whole(part), strict=True))
 
     def encode_batch(self, texts: Sequence[str]) -> list[bytes]:
         """The ids of each text, as unsigned numbers of ``width`` bytes."""
         if len(self.known) > REMEMBERED:
             self.known = {"": b""}
+        if self.lowers:  # Fewer distinct words; but "<|" could open the name of a special token.
+            texts = [t if "<|" in t else t.encode().lower().decode() for t in texts]
         split = [t.replace("\n", " ").split(" ") for t in texts]
         self._learn(list({w for s in split for w in s}.difference(self.known)))
         return [b"".join(map(self.known.__getitem__, s)) for s in split]
