@@ -21,10 +21,10 @@ TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 WS = r"\p{IsWhite_Space}"
 # Month abbreviations of Java's Date.toString, in calendar order.
 MONTH_ABBREVIATIONS = "JanFebMarAprMayJunJulAugSepOctNovDec"
-_PLAIN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+_PLAIN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 _JAVA = (
     r"^(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun) (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) "
-    r"([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2}) CST ([0-9]{4})$"
+    r"([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2}) CST ([0-9]{4})\z"
 )
 # Epoch milliseconds of 0001-01-01 and of the end of 9999-12-31.
 _MIN_MS = -62135596800000
@@ -59,7 +59,7 @@ def epoch_millis_to_wall(ms, zone: str = DEFAULT_ZONE) -> Column:
     return F.when(in_range, F.convert_timezone(F.lit("UTC"), F.lit(zone), utc))
 
 
-def parse_time(text, zone: str = DEFAULT_ZONE, epoch_pattern: str = r"^[+-]?[0-9]{1,15}$",
+def parse_time(text, zone: str = DEFAULT_ZONE, epoch_pattern: str = r"^[+-]?[0-9]{1,15}\z",
                trim: bool = True) -> Column:
     """Parse one of the accepted time forms into a zone-less timestamp, else NULL."""
     t = strip_ws(text) if trim else _col(text)
@@ -78,10 +78,10 @@ def parse_time(text, zone: str = DEFAULT_ZONE, epoch_pattern: str = r"^[+-]?[0-9
     )
 
 
-def normalize_time(text, zone: str = DEFAULT_ZONE, epoch_pattern: str = r"^[+-]?[0-9]{1,15}$",
+def normalize_time(text, zone: str = DEFAULT_ZONE, epoch_pattern: str = r"^[+-]?[0-9]{1,15}\z",
                    trim: bool = True) -> Column:
     """Accepted time text as ``yyyy-MM-dd HH:mm:ss``; NULL when not accepted."""
-    return F.date_format(parse_time(text, zone, epoch_pattern, trim), TEXT_FORMAT)
+    return F.substring(parse_time(text, zone, epoch_pattern, trim).cast("string"), 1, len(TEXT_FORMAT))
 
 
 def shift_hours(ts, hours: int = 8) -> Column:

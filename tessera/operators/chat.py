@@ -110,20 +110,18 @@ def chat_tickets(digests: DataFrame, model, cache: DataFrame | None = None) -> D
     return ok.unionByName(bad)
 
 
-def match_roster(messages: DataFrame, roster: DataFrame, id_cols: list[str], text: str = "str_content",
-                 max_name_length: int = 32) -> DataFrame:
+def match_roster(messages: DataFrame, roster: DataFrame, id_cols: list[str], text: str = "str_content") -> DataFrame:
     """Roster names that follow ``@`` in each message, in order; where several roster names
     match at one ``@`` (one a prefix of another), the earliest in roster order wins.
 
     ``roster`` is ``(name, roster_pos)``.  Matching is an equi-join on the
-    prefixes of the text after each ``@`` (up to ``max_name_length``
-    characters), so the roster is never compared with messages pairwise.
+    prefixes of the text after each ``@`` that are as long as some name, so the roster is never compared with messages pairwise.
     """
+    sizes = sorted(r[0] for r in roster.select(F.length("name")).distinct().collect() if r[0])
+    lengths = F.array(*map(F.lit, sizes)).cast("array<int>")
     after = F.slice(F.split(F.col(text), "@"), 2, 1 << 30)
     seg = messages.select(*id_cols, F.posexplode(after).alias("pos", "_seg"))
-    seg = seg.select(*id_cols, "pos", F.explode(F.sequence(F.lit(1), F.least(F.length("_seg"),
-                                                                              F.lit(max_name_length))))
-                     .alias("_len"), "_seg")
+    seg = seg.select(*id_cols, "pos", F.explode(F.filter(lengths, lambda n: n <= F.length("_seg"))).alias("_len"), "_seg")
     pref = seg.select(*id_cols, "pos", F.expr("substring(_seg, 1, _len)").alias("name"))
     hits = pref.join(roster.select("name", "roster_pos"), "name")
     best = hits.groupBy(*id_cols, "pos").agg(F.min_by("name", "roster_pos").alias("name"))

@@ -8,8 +8,11 @@ executors, and only for documents too large to be one chunk.
 from __future__ import annotations
 
 import re
+from collections import deque
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import accumulate, takewhile
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -63,73 +66,61 @@ def clean_paragraph(text: Column) -> Column:
 # --- chunking -------------------------------------------------------------------------
 
 
-def _slices(sentence: str, size: int) -> list[tuple[str, int]]:
-    toks = spaced_tokens_py(sentence)
-    return [("".join(toks[i:i + size]), min(size, len(toks) - i)) for i in range(0, len(toks), size)]
+class Piece(NamedTuple):
+    """A stretch of a document that is packed whole if it can be; ``kind`` names how it was cut."""
+
+    text: str
+    tokens: int
+    kind: str
+
+
+def _finer(piece: Piece, page_size: int) -> list[Piece]:
+    """What a piece falls apart into: paragraphs into sentences, too long sentences into slices."""
+    if piece.kind == "paragraph":
+        sentences = [(s, count_tokens_py(s)) for s in SENTENCE_SPLIT.split(piece.text)]
+        return [Piece(s, n, "sentence") for s, n in sentences if n]
+    if piece.kind == "sentence" and piece.tokens > page_size:
+        tokens = spaced_tokens_py(piece.text)
+        cuts = [tokens[k:k + page_size] for k in range(0, len(tokens), page_size)]
+        return [Piece("".join(c), len(c), "slice") for c in cuts]
+    return []
+
+
+def _trailing(pieces: list[Piece], chars: int) -> list[Piece]:
+    """The last pieces whose lengths sum to at most ``chars``."""
+    sums = accumulate(len(p.text) for p in reversed(pieces))
+    return pieces[len(pieces) - sum(1 for _ in takewhile(lambda n: n <= chars, sums)):]
 
 
 def chunk_text(text: str, page_size: int = PAGE_SIZE, overlap_chars: int = OVERLAP_CHARS) -> list[tuple[str, int]]:
-    """Greedy token-bounded chunks of one document, with overlap.
+    """One document's chunks of about ``page_size`` tokens, as ``(content, tokens)``.
 
-    Pieces are paragraphs; a paragraph that does not fit even a chunk holding
-    only its overlap is split at ``. `` / ``。`` into sentences, and a sentence
-    over ``page_size`` tokens into ``page_size``-token slices.  Every chunk
-    takes at least one piece.  A new chunk opens with the previous chunk's
-    trailing pieces whose lengths sum to at most ``overlap_chars``.
+    Pieces wait in a queue, at first the paragraphs.  A piece joins the chunk
+    if it fits.  If not, the chunk is closed, and the next one opens with the
+    trailing pieces of up to ``overlap_chars`` characters.  A piece that does
+    not even fit beside those goes back to the queue in finer pieces, or is
+    taken anyway if it has none.
     """
-    chunks: list[tuple[str, int]] = []
-    pieces: list[tuple[str, int]] = []
-    state = {"avail": page_size, "real": False}
-
-    def add(piece: str, tokens: int) -> None:
-        pieces.append((piece, tokens))
-        state["avail"] -= tokens
-        state["real"] = True
-
-    def close() -> None:
-        chunks.append(("\n".join(p for p, _ in pieces), sum(t for _, t in pieces)))
-        carried: list[tuple[str, int]] = []
-        used = 0
-        for p, t in reversed(pieces):
-            if used + len(p) > overlap_chars:
-                break
-            carried.insert(0, (p, t))
-            used += len(p)
-        overlap = "\n".join(p for p, _ in carried)
-        pieces.clear()
-        if overlap.strip():
-            tokens = count_tokens_py(overlap)
-            pieces.append((overlap, tokens))
-            state["avail"] = page_size - tokens
+    waiting = deque(Piece(p, count_tokens_py(p), "paragraph") for p in text.split("\n"))
+    chunks: list[list[Piece]] = []
+    chunk: list[Piece] = []
+    opening = 0
+    while waiting:
+        piece = waiting.popleft()
+        if sum(p.tokens for p in chunk) + piece.tokens <= page_size:
+            chunk.append(piece)
+        elif len(chunk) > opening:
+            chunks.append(chunk)
+            chunk = _trailing(chunk, overlap_chars)
+            opening = len(chunk)
+            waiting.appendleft(piece)
+        elif finer := _finer(piece, page_size):
+            waiting.extendleft(reversed(finer))
         else:
-            state["avail"] = page_size
-        state["real"] = False
-
-    for para in text.split("\n"):
-        tokens = count_tokens_py(para)
-        if tokens <= state["avail"]:
-            add(para, tokens)
-            continue
-        if state["real"]:
-            close()
-            if tokens <= state["avail"]:
-                add(para, tokens)
-                continue
-        sentences: list[tuple[str, int]] = []
-        for s in SENTENCE_SPLIT.split(para):
-            st = count_tokens_py(s)
-            if not s.strip() or st == 0:
-                continue
-            sentences.extend([(s, st)] if st <= page_size else _slices(s, page_size))
-        for s, st in sentences:
-            if st <= state["avail"] or not state["real"]:
-                add(s, st)
-            else:
-                close()
-                add(s, st)
-    if state["real"]:
-        chunks.append(("\n".join(p for p, _ in pieces), sum(t for _, t in pieces)))
-    return chunks
+            chunk.append(piece)
+    if len(chunk) > opening:
+        chunks.append(chunk)
+    return [("\n".join(p.text for p in c), sum(p.tokens for p in c)) for c in chunks]
 
 
 CHUNK_SCHEMA = "doc_id bigint, chunk_id int, content string, tokens int"

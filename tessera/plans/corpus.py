@@ -188,16 +188,16 @@ def embed_chunks(spark: SparkSession, base: str) -> DataFrame:
 def hybrid_search(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     """Top ``k`` chunks per benchmark query by reciprocal rank fusion of the BM25
     ranking and a vector ranking, with pinned opening chunks first when the
-    corpus is a single document."""
+    corpus is a single document.  Both rankings count in full: a chunk far down
+    in one of them still earns that rank's credit."""
     chunks = stored_chunks(spark, base)
     queries = Tables(spark, base).benchmark
-    depth = rt.fusion_depth(k)
-    keyword = rt.rank_scores(rt.bm25_scores(chunks, queries, index=stored_index(spark, chunks)), top=depth)
+    keyword = rt.rank_scores_distributed(rt.bm25_scores(chunks, queries, index=stored_index(spark, chunks)))
     ids = sinks.overwrite_table(chunks.select("doc_id", "chunk_id", "content").withColumn(
         "tid", F.monotonically_increasing_id()), run_dir(spark, "chunk_ids"))
     targets = inf.embed_texts(ids, ["tid"], "content").withColumnRenamed("embedding", "vec")
     qvec = inf.embed_texts(queries, ["item_id"], "text").select(F.col("item_id").alias("qid"), F.col("embedding").alias("vec"))
-    nearest = rt.block_topk(qvec, targets, depth, metric="cosine")
+    nearest = rt.block_topk(qvec, targets, max(1, ids.count()), metric="cosine")
     vector = nearest.join(ids.select("tid", "doc_id", "chunk_id"), "tid").select(
         F.col("qid").alias("item_id"), "doc_id", "chunk_id", "rank")
     rankings = keyword.select("item_id", "doc_id", "chunk_id", "rank").unionByName(vector)

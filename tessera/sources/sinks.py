@@ -15,7 +15,8 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -44,29 +45,22 @@ def overwrite_partitions(df: DataFrame, target: str, column: str, values: Iterab
     """Static overwrite of the ``column=value`` partitions of ``target``.
 
     Rows of the listed values are written with dynamic partition overwrite in
-    one job (only partitions present in the rows are replaced); listed values
-    without rows then get an empty folder, which clears them.  Partitions not
-    listed are left untouched.
+    one job, which replaces only partitions with rows.  Listed values without
+    rows are counted on the way and then overwritten with an empty partition,
+    which clears what they held.  Partitions not listed are left untouched.
     """
-    spark = df.sparkSession
     values = list(values)
-    subset = df.where(df[column].isin(*values)) if values else df.limit(0)
+    if not values:
+        return
+    seen = Observation()
+    subset = df.where(df[column].isin(*values)).observe(
+        seen, *[F.count_if(df[column] == F.lit(v)).alias(f"rows_{k}") for k, v in enumerate(values)])
     (subset.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(target))
     empty = df.drop(column).limit(0)
-    for v in values:
-        folder = f"{target.rstrip('/')}/{column}={partition_value_text(v)}"
-        fs, p = _fs(spark, folder)
-        if not fs.exists(p) or not _has_data(fs, p):
-            empty.write.mode("overwrite").parquet(folder)
-
-
-def _has_data(fs, p) -> bool:
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if not name.startswith("_") and not name.startswith("."):
-            return True
-    return False
+    for k, v in enumerate(values):
+        if not seen.get[f"rows_{k}"]:
+            empty.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{column}={partition_value_text(v)}")
 
 
 def read_partitioned(spark: SparkSession, target: str) -> DataFrame:

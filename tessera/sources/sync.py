@@ -39,6 +39,7 @@ def jdbc_reader(spark: SparkSession, url: str, properties: dict[str, str]) -> Re
 
     def read(table: str, field: str, n: int) -> DataFrame:
         predicates = [f"MOD(ABS({field}), {n}) = {i}" for i in range(n)]
+        predicates[0] += f" OR {field} IS NULL"
         return spark.read.jdbc(url, table, predicates=predicates, properties=properties)
 
     return read

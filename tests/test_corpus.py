@@ -95,6 +95,21 @@ def test_chunk_rules_by_hand():
     assert chunks[0][0] == "one two three"
 
 
+def test_chunk_overlap_by_hand():
+    # Three short trailing pieces carry over one by one, as long as their lengths fit: "e", "" and "f".
+    chunks = co.chunk_text("a b c d\ne\n\nf\ng h i", page_size=6, overlap_chars=2)
+    assert chunks == [("a b c d\ne\n\nf", 6), ("e\n\nf\ng h i", 5)]
+    # What carried over counts again for the chunk after the next.
+    chunks = co.chunk_text("a\nb\nc\nd\ne", page_size=3, overlap_chars=2)
+    assert chunks == [("a\nb\nc", 3), ("b\nc\nd", 3), ("c\nd\ne", 3)]
+    # A sentence that fits a page but not beside the overlap is taken whole.
+    chunks = co.chunk_text("a b\nc d e f", page_size=4, overlap_chars=3)
+    assert chunks == [("a b", 2), ("a b\nc d e f", 6)]
+    # A long sentence is cut, and its rest is packed with what follows.
+    chunks = co.chunk_text("1 2 3 4 5\n6 7", page_size=4, overlap_chars=0)
+    assert [t for _, t in chunks] == [4, 3]
+
+
 def test_chunk_documents_spark_equals_python(spark, docs):
     got = sorted((r.doc_id, r.chunk_id, r.content, r.tokens)
                  for r in co.chunk_documents(docs, page_size=500, whole_doc_limit=300).collect())

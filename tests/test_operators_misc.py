@@ -15,6 +15,7 @@ import zipfile
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from tessera.sources import sinks
 from tessera.operators import evaluation as ev
 from tessera.operators import inference as inf
 from tessera.operators import keyvalue as kv
@@ -247,12 +248,43 @@ def test_resolve_names(spark):
     assert got == {"Ann": 3, "Bob": 5, "Zed": None}
 
 
-def test_fusion_depth_guarantee():
-    from tessera.operators.retrieval import RRF_K, fusion_depth
+def test_empty_partitions_are_cleared(spark, tmp_path):
+    target = str(tmp_path / "t")
+    rows = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b"), (4, "c")], "id long, part string")
+    sinks.overwrite_partitions(rows, target, "part", ["a", "b", "c"])
+    sinks.overwrite_partitions(rows.where("part = 'b'"), target, "part", ["a", "b"])
+    assert sorted(map(tuple, spark.read.parquet(target).select("id", "part").collect())) == [(3, "b"), (4, "c")]
 
-    k = 20
-    m = fusion_depth(k)
-    assert 2 / (RRF_K + m + 1) < 1 / (RRF_K + k)
+
+def test_times_keep_their_wall_clock_in_any_zone(spark):
+    from tessera.functions.times import normalize_time
+
+    df = spark.createDataFrame([("2024-03-10 02:30:00",), ("2024-03-10 02:30:00\n",), ("2024-02-30 01:00:00",)], "t string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            found = [r.t for r in df.select(normalize_time("t", trim=False).alias("t")).collect()]
+            assert found == ["2024-03-10 02:30:00", None, None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_history_of_system_messages_alone_is_empty(spark):
+    from tessera.operators.conversations import truncate_history
+
+    df = spark.createDataFrame([(1, 0, "system", "a"), (1, 1, "system", "b"), (2, 0, "system", "a"), (2, 1, "user", "b")],
+                               "conv_id long, turn long, role string, text string")
+    found = {(r.conv_id, r.status) for r in truncate_history(df).collect()}
+    assert found == {(1, "empty"), (2, "ok")}
+
+
+def test_equal_scores_rank_by_document(spark):
+    from tessera.operators.retrieval import rank_scores, rank_scores_distributed
+
+    df = spark.createDataFrame([(1, 2, 0, 0.3), (1, 1, 0, 0.1 + 0.2), (1, 3, 0, 0.4)], "item_id long, doc_id long, chunk_id int, score double")
+    for rank in (rank_scores, rank_scores_distributed):
+        assert {r.doc_id: r["rank"] for r in rank(df).collect()} == {3: 1, 1: 2, 2: 3}
 
 
 def test_extract_pages(spark):
