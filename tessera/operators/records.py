@@ -44,13 +44,32 @@ def clean_value(raw: Column) -> Column:
     return strip_ws(F.regexp_replace(raw, r"\r\n|\r|\n", ","))
 
 
+# What may precede a number that is a field's value (text, one-level lists and objects are passed over), and the number.
+_BARE_NUMBER = (
+    r'\G((?:^\s*+\{)?(?:[^"0-9\-\[{]++|"(?:[^"\\]++|\\.)*+"|\[[^\]]*+\]|\{[^}]*+\})*+)'
+    r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*[,}])'
+)
+
+
+def json_object(text: Column) -> Column:
+    """Fields of a text that is exactly one JSON object, else NULL; numbers stay as they are written.
+
+    Numbers are quoted before parsing, which would rewrite them, and the text
+    is parsed as the only element of a list, since a parser stops at an
+    object's end and would miss what follows it.
+    """
+    quoted = F.regexp_replace(text, _BARE_NUMBER, '$1"$2"')
+    found = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), "array<map<string,string>>")
+    return F.when(F.size(found) == 1, found[0])
+
+
 def _parsed(changes: DataFrame) -> DataFrame:
-    body = F.from_json(F.col("value"), "map<string,string>")
+    body = json_object(F.col("value"))
     load_type = F.try_element_at(F.col("attributes"), F.lit("load_type"))
     df = spread(changes).select(
         "seq", "value", "attributes",
         body.alias("_body"),
-        F.json_object_keys(F.col("value")).alias("_keys"),
+        F.when(body.isNotNull(), F.json_object_keys(F.col("value"))).alias("_keys"),
         (load_type == "json").alias("_from_body"),
     )
     fields = F.array_distinct(F.filter(F.col("_keys"), lambda k: ~F.lower(k).isin(*ENVELOPE_FIELDS)))

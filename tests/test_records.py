@@ -65,3 +65,14 @@ def test_record_rules(spark):
     assert out[4].reason == "unknown_table"
     assert out[5].reason == "bad_json"
     assert out[6].reason is None and out[6].fields == ["id", "time", "createTime"]
+
+
+def test_json_object_as_written(spark):
+    from tessera.operators.records import json_object
+
+    texts = {'{"a":1.50,"b": 1E3 ,"c":-0.10,"d":"x 1.50, 2","e":{"z":1.5},"f":[1.5, 2],"g":null,"h":7}':
+             {"a": "1.50", "b": "1E3", "c": "-0.10", "d": "x 1.50, 2", "e": '{"z":1.5}', "f": "[1.5,2]", "g": None, "h": "7"},
+             '{"a":1} more': None, '{"a":1},{"b":2}': None, '{"a":1}{"b":2}': None, ' {"a":1} ': {"a": "1"}, "[1]": None, "{}": {},
+             '{"a":1-2}': None, '{"a":01}': None, "": None, '{"a":': None}
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    assert [r.m for r in df.select(json_object(df.v).alias("m")).collect()] == list(texts.values())
