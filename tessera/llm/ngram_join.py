@@ -237,8 +237,10 @@ def near_copies(df: DataFrame, key: str = "doc_id", text: str = "text", size: in
     # Second pass: what shares an n-gram but lies in different components so far.
     placed = sets.join(parts.withColumnRenamed("vertex", "set_id"), "set_id", "left").select(
         "set_id", "group_id", F.coalesce("component", "set_id").alias("component"), *PARITY)
-    pieces = placed.groupBy("group_id", "component").agg(*[F.min(p).alias(p) for p in PARITY])
-    centre = pieces.groupBy("group_id").agg(F.min("component").alias("central_component")).withColumnRenamed("group_id", "central_id")
+    # Both are stored, so that Spark can split a group that very many others have as their centre.
+    pieces = _stored(placed.groupBy("group_id", "component").agg(*[F.min(p).alias(p) for p in PARITY]), f"{folder}/pieces")
+    centre = _stored(pieces.groupBy(F.col("group_id").alias("central_id")).agg(F.min("component").alias("central_component")),
+                     f"{folder}/centre")
     spots = shared.where("again").select("token", "pos", "n", "group_id", F.col("other_group_id").alias("central_id"))
     spots = _stored(spots.join(pieces, "group_id").join(centre, "central_id").drop("central_id"), f"{folder}/spots")
     loose = spots.where("component <> central_component").drop("central_component")
