@@ -298,6 +298,66 @@ def customer_statement(order_line: DataFrame, user_order: DataFrame, order_payme
     )
 
 
+def advance_balances(advance_line: DataFrame, order_line: DataFrame, user_order: DataFrame) -> DataFrame:
+    """What each customer holds in prepayments: paid in, used and left.
+
+    An advance counts once, however many products list it.  Its customer is the
+    one of its order line's order (the smallest order id when versions of the
+    line disagree); advances without one are summed under a NULL customer."""
+    advances = advance_line.select("advance_id", "order_line_id", "tenant_id", "amount").distinct()
+    orders = order_line.groupBy(F.col("id").alias("order_line_id"), "tenant_id").agg(F.min("order_id").alias("order_id"))
+    owners = orders.join(
+        user_order.select("order_id", "tenant_id", F.col("user_id").alias("customer_id")), ["order_id", "tenant_id"]
+    ).drop("order_id")
+    amount = F.col("amount")
+    g = advances.join(owners, ["order_line_id", "tenant_id"], "left").groupBy("tenant_id", "customer_id").agg(
+        F.count_distinct("advance_id").alias("n_advances"),
+        sum_when(amount > 0, amount, "paid_in"),
+        sum_when(amount < 0, -amount, "used"),
+    )
+    return g.withColumn("balance", (F.col("paid_in") - F.col("used")).cast("decimal(18,2)"))
+
+
+def bank_collection_list(order_line: DataFrame, user_order: DataFrame, bank_contract: DataFrame) -> DataFrame:
+    """Open arrears per bank collection contract, for the bank to withhold.
+
+    Only the newest contract of a project, customer and object collects; when
+    it has no bank account, its arrears are left out.  Balances are summed per
+    object before they meet the contracts."""
+    lines = newest_line_versions(order_line, nonzero_only=False).where(F.col("state_c_f") != "CANCELLED")
+    orders = user_order.select("order_id", "tenant_id", F.col("user_id").alias("customer_id"), "charge_object_id")
+    open_line = F.col("balance_amount") != 0
+    due = lines.join(orders, ["order_id", "tenant_id"]).groupBy(
+        F.col("shop_id").alias("project_id"), "customer_id", "charge_object_id"
+    ).agg(
+        F.count_if(open_line).alias("n_lines"),
+        F.min(F.when(open_line, F.col("receivable_month"))).alias("first_month"),
+        F.sum("balance_amount").cast("decimal(18,2)").alias("amount"),
+    ).where(F.col("amount") > 0)
+    contracts = latest_bank_contracts(bank_contract).where(F.col("bank_account").isNotNull()).select(
+        F.col("id").alias("contract_id"), "project_id", "customer_id", "charge_object_id", "bank_account")
+    return due.join(contracts, ["project_id", "customer_id", "charge_object_id"]).select(
+        "contract_id", "project_id", "customer_id", "charge_object_id", "bank_account", "n_lines", "first_month",
+        "amount")
+
+
+def payment_reconciliation(order_line: DataFrame, order_payment: DataFrame) -> DataFrame:
+    """Order lines whose recorded paid amount differs from the payments received for them."""
+    lines = newest_line_versions(order_line, nonzero_only=False).select(
+        F.col("id").alias("order_line_id"), "tenant_id", F.col("shop_id").alias("project_id"),
+        F.col("state_c_f").alias("state"), "pay_amount")
+    received = order_payment.groupBy("order_line_id", "tenant_id").agg(
+        F.sum("amount").alias("_received"), F.count(F.lit(1)).alias("_n"), F.max("pay_time").alias("last_pay_time"))
+    j = lines.join(received, ["order_line_id", "tenant_id"], "left").select(
+        "order_line_id", "tenant_id", "project_id", "state", "pay_amount",
+        F.coalesce(F.col("_received"), F.lit(0)).cast("decimal(18,2)").alias("received_amount"),
+        F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("n_payments"), "last_pay_time")
+    difference = (F.col("pay_amount") - F.col("received_amount")).cast("decimal(18,2)")
+    return j.withColumn("difference", difference).where(F.col("difference") != 0).select(
+        "order_line_id", "tenant_id", "project_id", "state", "pay_amount", "received_amount", "difference",
+        "n_payments", "last_pay_time")
+
+
 # Age buckets of outstanding arrears, in months after the receivable month.
 AGING_BUCKETS = (("current", None, 0), ("1-3", 1, 3), ("4-6", 4, 6), ("7-12", 7, 12), ("over_12", 13, None))
 

@@ -76,8 +76,10 @@ def chat_daily_activity(chat: DataFrame) -> DataFrame:
 
 
 def resolve_names(names: DataFrame, directory: DataFrame, name: str = "name", ident: str = "id") -> DataFrame:
-    """Map display names to one directory id (the smallest when several match), NULL if unknown."""
-    best = directory.groupBy(F.col(name).alias("_n")).agg(F.min(ident).alias("directory_id"))
+    """Map display names to one directory id (the smallest when several match), NULL if unknown.
+
+    ``name`` is the column of ``names``; the directory's is always ``name``."""
+    best = directory.groupBy(F.col("name").alias("_n")).agg(F.min(ident).alias("directory_id"))
     return names.join(best, names[name] == best["_n"], "left").drop("_n")
 
 
@@ -110,12 +112,28 @@ def chat_tickets(digests: DataFrame, model, cache: DataFrame | None = None) -> D
     return ok.unionByName(bad)
 
 
+def roster_mentions(chat: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Who each distinct message calls on: contact names that follow an ``@``.
+
+    Where several names fit, the contact with the smallest id is meant.  Names
+    are matched on a digest of the message, so that long texts move once."""
+    columns = ["nick_name", "sender", "str_time", "str_content"]
+    messages = chat.select(*columns).distinct().withColumn("_key", F.sha2(F.to_json(F.struct(*columns)), 256))
+    named = contacts.where(strip_ws(F.col("nick_name")) != "")
+    roster = named.groupBy(F.col("nick_name").alias("name")).agg(F.min("id").alias("roster_pos"))
+    hits = match_roster(messages.where(F.col("str_content").contains("@")), roster, ["_key"])
+    called = hits.join(roster, "name").select("_key", "pos", F.col("name").alias("mention"),
+                                              F.col("roster_pos").alias("contact_id"))
+    return messages.join(called, "_key").drop("_key")
+
+
 def match_roster(messages: DataFrame, roster: DataFrame, id_cols: list[str], text: str = "str_content") -> DataFrame:
     """Roster names that follow ``@`` in each message, in order; where several roster names
     match at one ``@`` (one a prefix of another), the earliest in roster order wins.
 
     ``roster`` is ``(name, roster_pos)``.  Matching is an equi-join on the
-    prefixes of the text after each ``@`` that are as long as some name, so the roster is never compared with messages pairwise.
+    prefixes of the text after each ``@`` that are as long as some name, so the
+    roster is never compared with messages pairwise.
     """
     sizes = sorted(r[0] for r in roster.select(F.length("name")).distinct().collect() if r[0])
     lengths = F.array(*map(F.lit, sizes)).cast("array<int>")

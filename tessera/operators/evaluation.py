@@ -61,13 +61,16 @@ def execution_rates(results: DataFrame, tags: str = "tags", executable: str = "e
     )
 
 
+def chart_is_right(has_figure: str = "has_figure", error_free: str = "error_free", verdict: str = "verdict") -> Column:
+    """Right needs a figure, an error-free observation and a verdict containing ``right``."""
+    return (F.coalesce(F.col(has_figure), F.lit(False)) & F.coalesce(F.col(error_free), F.lit(False))
+            & F.coalesce(F.lower(F.col(verdict)).contains("right"), F.lit(False)))
+
+
 def judged_accuracy(results: DataFrame, query: str = "query", has_figure: str = "has_figure",
                     error_free: str = "error_free", verdict: str = "verdict") -> DataFrame:
-    """Percent right for easy queries (holding the end-of-turn marker), hard ones and all.
-
-    Right needs a figure, an error-free observation and a verdict containing ``right``."""
-    right = (F.coalesce(F.col(has_figure), F.lit(False)) & F.coalesce(F.col(error_free), F.lit(False))
-             & F.coalesce(F.lower(F.col(verdict)).contains("right"), F.lit(False)))
+    """Percent right for easy queries (holding the end-of-turn marker), hard ones and all."""
+    right = chart_is_right(has_figure, error_free, verdict)
     level = F.when(F.col(query).contains(EASY_MARKER), "easy").otherwise("hard")
     g = results.select(level.alias("level"), right.alias("_right")).rollup("level").agg(
         F.count(F.lit(1)).alias("n"), F.count_if("_right").alias("n_right"))

@@ -16,7 +16,9 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import ship_package
+from tessera.operators.messages import unfenced
+from tessera.session import run_dir, ship_package
+from tessera.sources.sinks import overwrite_table
 
 # A model maps a list of prompts to a list of replies.
 Model = Callable[[list[str]], list[str]]
@@ -75,10 +77,12 @@ def batch_infer(requests: DataFrame, prompt_col: str, model: Model, cache: DataF
     if cache is not None:
         distinct = distinct.join(cache.select("request_key"), "request_key", "left_anti")
     ship_package(requests.sparkSession)
-    fresh = distinct.mapInPandas(_call_batches(model, batch_size, retries, backoff),
-                                 "request_key string, reply string, error string")
-    fresh = fresh.join(distinct, "request_key")
-    known = fresh.select("request_key", "reply", "error")
+    # Replies are stored before anything reads them, so that no reader repeats the calls.
+    replies = overwrite_table(distinct.mapInPandas(_call_batches(model, batch_size, retries, backoff),
+                                                   "request_key string, reply string, error string"),
+                              run_dir(requests.sparkSession, "replies"))
+    fresh = replies.join(distinct, "request_key")
+    known = replies
     if cache is not None:
         known = known.unionByName(cache.select("request_key", "reply", F.lit(None).cast("string").alias("error")))
     answered = keyed.join(known, "request_key", "left")
@@ -166,14 +170,14 @@ def apply_tools(calls: DataFrame, specs: DataFrame, tools: dict[str, Callable[[d
     ``specs`` lists ``(name, required array<string>)``.  Unknown tools, bad
     JSON and missing required arguments are reported by Spark without calling
     anything; the remaining calls run in pandas batches, one result or error
-    per call.
+    per call.  A code fence around the arguments is ignored.
     """
-    c = calls.join(specs.select("name", "required"), "name", "left")
+    c = calls.withColumn("arguments", unfenced(F.col("arguments"))).join(specs.select("name", "required"), "name", "left")
     keys = F.json_object_keys(F.col("arguments"))
     missing = F.array_except(F.coalesce(F.col("required"), F.array().cast("array<string>")),
                              F.coalesce(keys, F.array().cast("array<string>")))
     check = (
-        F.when(F.col("required").isNull(), F.concat(F.lit("unknown tool: "), F.col("name")))
+        F.when(F.col("required").isNull(), F.concat(F.lit("unknown tool: "), F.coalesce("name", F.lit(""))))
         .when(keys.isNull(), F.lit("arguments are not a JSON object"))
         .when(F.size(missing) > 0, F.concat(F.lit("missing required arguments: "), F.array_join(missing, ", ")))
     )

@@ -80,7 +80,14 @@ def extract_tool_calls(generations: DataFrame, id_col: str = "gen_id", text: str
         id_col, "style", F.col("pos").cast("int"), "name", "arguments", "observation")
 
 
-NO_ANSWER = "none"
+# Plain replies that say the chunk holds no answer.
+NO_ANSWER = r"(?i)^\s*(<?none>?\s*$|(很)?抱歉|sorry)"
+_FENCE = r"(?s)^\s*```\w*\n(.*)\n```\s*$"
+
+
+def unfenced(text: Column) -> Column:
+    """Text without the code fence around it, if there is one."""
+    return F.regexp_replace(text, _FENCE, "$1")
 
 
 def gather_answers(responses: DataFrame, question: str = "question_id", index: str = "chunk_index",
@@ -89,14 +96,14 @@ def gather_answers(responses: DataFrame, question: str = "question_id", index: s
 
     A reply that is a JSON object ``{"res": "ans" | "none", "content": ...}``
     contributes its content when ``res`` is ``ans`` and nothing when it is
-    ``none``; other replies contribute their text unless they are empty or the
-    bare word ``none``.  Contributions are joined in chunk order.
+    ``none``; other replies contribute their text unless they are empty, the
+    bare word ``none`` or an apology.  Contributions are joined in chunk order.
     """
-    r = F.col(reply)
+    r = unfenced(F.col(reply))
     is_json = F.json_object_keys(r).isNotNull()
     res = F.lower(F.get_json_object(r, "$.res"))
     content = F.when(is_json, F.when(res == "ans", F.get_json_object(r, "$.content"))).otherwise(
-        F.when(F.lower(F.trim(r)) != NO_ANSWER, F.trim(r)))
+        F.when(~r.rlike(NO_ANSWER), F.trim(r)))
     kept = responses.select(question, index, content.alias("_c")).where(
         F.col("_c").isNotNull() & (F.trim(F.col("_c")) != ""))
     w = kept.groupBy(question).agg(F.count(F.lit(1)).cast("int").alias("n_answers"),

@@ -22,7 +22,7 @@ Rules:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.times import epoch_millis_to_wall, normalize_time, strip_ws
@@ -166,6 +166,24 @@ def current_rows(accepted: DataFrame) -> DataFrame:
     return cur.select("table_name", "id", F.col("_last.seq").alias("seq"), F.col("_last.field_map").alias("fields"))
 
 
+def change_history(changes: DataFrame) -> DataFrame:
+    """Every version of every source row, numbered from 1, with the names of the fields that changed.
+
+    Records that repeat the values before them, such as redelivered ones, open
+    no version.  Maps have no equality in Spark, so sorted entries are compared."""
+    by_seq = Window.partitionBy("table_name", "id").orderBy("seq")
+    entries = F.array_sort(F.map_entries("field_map"))
+    records = accepted_records(changes).select("table_name", "id", "seq", F.col("field_map").alias("fields"),
+                                               entries.alias("_now"))
+    versions = records.withColumn("_before", F.lag("_now").over(by_seq)).where(~F.col("_now").eqNullSafe(F.col("_before")))
+    differing = F.concat(F.array_except("_now", "_before"), F.array_except("_before", "_now"))
+    names = F.array_sort(F.array_distinct(F.transform(differing, lambda e: e["key"])))
+    return versions.select(
+        "table_name", "id", F.row_number().over(by_seq).alias("version"), F.col("seq").alias("from_seq"),
+        F.lead("seq").over(by_seq).alias("to_seq"),
+        F.coalesce(names, F.array().cast("array<string>")).alias("changed"), "fields")
+
+
 def partial_update_state(changes: DataFrame) -> DataFrame:
     """Per (table_name, id, field): the value of the newest record that carries the field."""
     f = normalized_fields(changes)

@@ -112,6 +112,24 @@ def arrears_aging(spark: SparkSession, base: str) -> DataFrame:
     return ops.arrears_aging(Tables(spark, base).order_line)
 
 
+def advance_balances(spark: SparkSession, base: str) -> DataFrame:
+    """Prepayments per customer: paid in, used and left."""
+    t = Tables(spark, base)
+    return ops.advance_balances(t.advance_line, t.order_line, t.user_order)
+
+
+def bank_collection_list(spark: SparkSession, base: str) -> DataFrame:
+    """Open arrears per bank collection contract and account, for withholding."""
+    t = Tables(spark, base)
+    return ops.bank_collection_list(t.order_line, t.user_order, t.bank_contract)
+
+
+def payment_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Order lines whose recorded paid amount and received payments disagree."""
+    t = Tables(spark, base)
+    return ops.payment_reconciliation(t.order_line, t.order_payment)
+
+
 # --- DuckDB statements of the same results -------------------------------------------
 
 _NEWEST_LINES = """
@@ -301,6 +319,45 @@ SELECT coalesce(b.customer_id, c.customer_id) AS customer_id, coalesce(b.month,
 FROM b FULL OUTER JOIN c ON b.customer_id IS NOT DISTINCT FROM c.customer_id AND b.month IS NOT DISTINCT FROM c.month
 """
 
+ADVANCE_BALANCES_SQL = """
+WITH a AS (SELECT DISTINCT advance_id, order_line_id, tenant_id, amount FROM advance_line),
+l AS (SELECT id, tenant_id, min(order_id) AS order_id FROM order_line GROUP BY ALL),
+j AS (SELECT a.*, u.user_id AS customer_id FROM a
+      LEFT JOIN l ON a.order_line_id = l.id AND a.tenant_id = l.tenant_id
+      LEFT JOIN user_order u ON l.order_id = u.order_id AND l.tenant_id = u.tenant_id)
+SELECT tenant_id, customer_id, count(DISTINCT advance_id) AS n_advances,
+       CAST(coalesce(sum(amount) FILTER (WHERE amount > 0), 0) AS DECIMAL(18,2)) AS paid_in,
+       CAST(coalesce(-sum(amount) FILTER (WHERE amount < 0), 0) AS DECIMAL(18,2)) AS used,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(18,2)) AS balance
+FROM j GROUP BY ALL
+"""
+
+BANK_COLLECTION_LIST_SQL = f"""
+WITH b AS (SELECT * FROM bank_contract
+           QUALIFY row_number() OVER (PARTITION BY project_id, customer_id, charge_object_id
+                                      ORDER BY create_time DESC, id DESC) = 1)
+SELECT b.id AS contract_id, b.project_id, b.customer_id, b.charge_object_id, b.bank_account,
+       count(*) FILTER (WHERE l.balance_amount <> 0) AS n_lines,
+       min(l.receivable_month) FILTER (WHERE l.balance_amount <> 0) AS first_month,
+       CAST(sum(l.balance_amount) AS DECIMAL(18,2)) AS amount
+FROM ({NEWEST_LINES_SQL}) l
+JOIN user_order u ON l.order_id = u.order_id AND l.tenant_id = u.tenant_id
+JOIN b ON b.project_id = l.shop_id AND b.customer_id = u.user_id AND b.charge_object_id = u.charge_object_id
+WHERE l.state_c_f <> 'CANCELLED' AND b.bank_account IS NOT NULL
+GROUP BY ALL HAVING sum(l.balance_amount) > 0
+"""
+
+PAYMENT_RECONCILIATION_SQL = f"""
+SELECT l.id AS order_line_id, l.tenant_id, l.shop_id AS project_id, l.state_c_f AS state, l.pay_amount,
+       CAST(coalesce(sum(p.amount), 0) AS DECIMAL(18,2)) AS received_amount,
+       CAST(l.pay_amount - coalesce(sum(p.amount), 0) AS DECIMAL(18,2)) AS difference,
+       count(p.id) AS n_payments, max(p.pay_time) AS last_pay_time
+FROM ({NEWEST_LINES_SQL}) l
+LEFT JOIN order_payment p ON p.order_line_id = l.id AND p.tenant_id = l.tenant_id
+GROUP BY l.id, l.tenant_id, l.shop_id, l.state_c_f, l.pay_amount
+HAVING l.pay_amount <> coalesce(sum(p.amount), 0)
+"""
+
 ARREARS_AGING_SQL = f"""
 WITH l AS (SELECT *, CAST(try_strptime(receivable_month, '%Y-%m-%d') AS DATE) AS m FROM ({NEWEST_LINES_SQL})
            WHERE state_c_f <> 'CANCELLED' AND balance_amount > 0),

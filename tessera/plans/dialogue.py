@@ -81,6 +81,19 @@ def chat_mentions(spark: SparkSession, base: str) -> DataFrame:
     return ch.chat_mentions(Tables(spark, base).chat_log)
 
 
+def roster_mentions(spark: SparkSession, base: str) -> DataFrame:
+    """Contacts that each chat message calls on with @."""
+    t = Tables(spark, base)
+    return ch.roster_mentions(t.chat_log, t.contact)
+
+
+def resolve_sender_names(spark: SparkSession, base: str) -> DataFrame:
+    """Directory id of every display name in the chat export; NULL for unknown names."""
+    t = Tables(spark, base)
+    return ch.resolve_names(t.chat_log.select("nick_name").distinct(), t.contact.select("id", F.col("nick_name").alias("name")),
+                            "nick_name")
+
+
 def chat_digest(spark: SparkSession, base: str) -> DataFrame:
     """One transcript per chat group for the ticket-extraction step."""
     return ch.chat_digest(Tables(spark, base).chat_log)
@@ -228,6 +241,16 @@ SELECT nick_name, sender, str_time, str_content, CAST(pos - 1 AS INTEGER) AS pos
     LATERAL (SELECT regexp_extract_all(d.str_content, '@([^\\s@]+)', 1) AS m))
 """
 
+ROSTER_MENTIONS_SQL = """
+WITH roster AS (SELECT nick_name AS name, min(id) AS contact_id FROM contact WHERE trim(nick_name) <> '' GROUP BY 1),
+parts AS (SELECT *, string_split(str_content, '@')[2:] AS p
+          FROM (SELECT DISTINCT nick_name, sender, str_time, str_content FROM chat_log)),
+seg AS (SELECT * EXCLUDE p, CAST(generate_subscripts(p, 1) - 1 AS INTEGER) AS pos, unnest(p) AS s FROM parts)
+SELECT nick_name, sender, str_time, str_content, pos, arg_min(name, contact_id) AS mention, min(contact_id) AS contact_id
+FROM seg JOIN roster ON starts_with(s, name)
+GROUP BY nick_name, sender, str_time, str_content, pos
+"""
+
 _DIGEST_TIME = f"""CASE WHEN regexp_full_match(str_time, '[0-9]+') THEN {time_text_sql('str_time', '[0-9]{1,15}')}
      WHEN regexp_full_match(str_time, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
        THEN {time_text_sql('str_time')} END"""

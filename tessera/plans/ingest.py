@@ -3,13 +3,14 @@ text files in unknown encodings."""
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.relational import ordered_join, spread
+from tessera.plans.corpus import refresh_chunk_store
 from tessera.session import run_dir
 from tessera.sources import files, sinks, sync
+from tessera.sources.tables import Tables
 
 # The synced billing tables: hash field, shard count, condition and target naming.
 BILLING_SYNC = (
@@ -53,33 +54,65 @@ def month_from_filename(path) -> F.Column:
     return F.when(ok, F.make_date(part.substr(1, 4).cast("int"), part.substr(5, 2).cast("int"), F.lit(1)))
 
 
-def appraisal_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Month plus the eight known columns, in fixed order, from every workbook's first sheet."""
-    rows = files.read_workbooks(spark, folder)
-    cols = [F.try_element_at(F.col("cells"), F.lit(h)).alias(n) if t == "string" else
-            F.when(F.try_element_at(F.col("cells"), F.lit(h)).rlike(r"^-?[0-9]+(\.0+)?$"),
-                   F.try_element_at(F.col("cells"), F.lit(h)).cast("double").cast("int")).alias(n)
-            for h, n, t in APPRAISAL_COLUMNS]
-    return rows.where(F.col("error").isNull()).select(month_from_filename(F.col("path")).alias("month"), *cols,
-                                                      F.col("path").alias("source_file"))
+def _uploads(spark: SparkSession, base: str) -> DataFrame:
+    """Uploaded files ``(path, content)``; a path is the upload's id and its name."""
+    path = F.concat_ws("/", F.col("id").cast("string"), "name")
+    return spread(Tables(spark, base).upload).select(path.alias("path"), "content")
+
+
+def appraisal_rows(workbooks: DataFrame) -> DataFrame:
+    """Month plus the eight known columns, in fixed order, from every workbook's first sheet.
+
+    An unreadable workbook gives one row with its error."""
+    rows = files.read_workbooks(workbooks)
+
+    def cell(header: str, dtype: str) -> F.Column:
+        text = F.try_element_at("cells", F.lit(header))
+        return text if dtype == "string" else F.when(text.rlike(r"^-?[0-9]+(\.0+)?$"), text.cast("double").cast("int"))
 
+    return rows.select(month_from_filename(F.col("path")).alias("month"),
+                       *[cell(header, dtype).alias(name) for header, name, dtype in APPRAISAL_COLUMNS],
+                       F.col("path").alias("source_file"), "error")
 
-def appraisal_import(spark: SparkSession, folder: str, target: str) -> DataFrame:
-    """Merge the appraisal workbooks in ``folder`` and load them once into ``target``.
 
-    The load label is derived from the file names and sizes, so re-running on
-    the same files loads nothing new.  Returns the loaded rows read back."""
-    listing = files.list_files(spark, folder, "*.xlsx").select("path", "length").collect()
-    label = hashlib.sha256("\n".join(f"{r.path}\t{r.length}" for r in sorted(listing)).encode()).hexdigest()[:16]
-    sinks.load_once(appraisal_rows(spark, folder), target, label)
+def appraisal_import(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Merge the uploaded appraisal workbooks and load them once into ``target``.
+
+    A workbook delivered twice counts once.  The load label is a digest of all
+    names and contents, so re-running on the same files loads nothing new.
+    Returns the loaded rows read back."""
+    target = target or run_dir(spark, "appraisals")
+    books = _uploads(spark, base).where(F.lower("path").endswith(".xlsx")).select(
+        F.substring_index("path", "/", -1).alias("path"), "content").distinct()
+    files_hash = F.xxhash64("path", "content")
+    n, mixed = books.agg(F.count(F.lit(1)), F.bit_xor(files_hash)).first()
+    label = f"{n}-{(mixed or 0) % 2 ** 64:016x}"
+    sinks.load_once(appraisal_rows(books), target, label)
     return spark.read.parquet(f"{target}/label={label}")
 
 
-def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Paragraph rows of every uploaded file in ``folder``, with error rows for failures."""
-    return files.read_documents(spark, folder)
+def read_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Paragraph rows of every upload, with one error row for each that cannot be read."""
+    upload_id = F.substring_index("path", "/", 1).cast("bigint")
+    return files.decode_documents(_uploads(spark, base)).select(upload_id.alias("id"), "*")
+
+
+def transcode_text_files(spark: SparkSession, base: str) -> DataFrame:
+    """Every uploaded text file decoded to UTF-8 with the detected encoding."""
+    extension = F.lower(F.regexp_extract("path", r"\.([^./]*)$", 1))
+    return files.transcode_files(_uploads(spark, base).where(extension.isin("", *files.TEXT_TYPES, *files.HTML_TYPES)))
+
 
+def index_uploads(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Keep the chunks of all readable uploads in the chunk store at ``target``.
 
-def transcode_text_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every text file in ``folder`` decoded to UTF-8 with the detected encoding."""
-    return files.transcode_files(files.list_files(spark, folder))
+    Only new and changed files are chunked.  Unreadable files are listed with
+    their errors in the table ``<target>-unreadable``."""
+    target = target or run_dir(spark, "upload_chunks")
+    found = sinks.overwrite_table(read_documents(spark, base), run_dir(spark, "upload_paragraphs"))
+    sinks.overwrite_table(found.where("error IS NOT NULL").select("id", "path", "error"), f"{target}-unreadable")
+    texts = found.where("error IS NULL").groupBy(F.col("id").alias("doc_id")).agg(
+        ordered_join(F.col("text"), [F.col("page_num"), F.col("para_id")], "\n").alias("text"))
+    chunks, _ = refresh_chunk_store(spark, texts, target)
+    titles = Tables(spark, base).upload.select("id", F.col("name").alias("title"))
+    return chunks.withColumnRenamed("doc_id", "id").join(titles, "id").select("id", "chunk_id", "title", "content", "tokens")

@@ -55,6 +55,11 @@ def partial_update_state(spark: SparkSession, base: str) -> DataFrame:
     return rec.partial_update_state(Tables(spark, base).space_change)
 
 
+def change_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of every source row, with what changed in it."""
+    return rec.change_history(Tables(spark, base).space_change)
+
+
 def current_plan_houses(spark: SparkSession, base: str) -> DataFrame:
     """Typed current planned houses, soft-deleted rows kept."""
     return sp.typed_table(current_source_rows(spark, base), "spc_plan_house", with_seq=True)
@@ -180,6 +185,20 @@ FROM (SELECT a.table_name, a.id, f.field, f.value_text, f.seq
 GROUP BY table_name, id, field
 """
 
+CHANGE_HISTORY_SQL = f"""
+WITH {RECORDS_CTE},
+h AS (SELECT a.table_name, a.id, a.seq, map_from_entries(list({{'key': f.field, 'value': f.value_text}} ORDER BY f.pos)) AS fields,
+             list(f.field || chr(1) || coalesce('=' || f.value_text, '') ORDER BY f.field) AS e
+      FROM accepted a JOIN accepted_fields f ON a.seq = f.seq GROUP BY a.table_name, a.id, a.seq),
+v AS (SELECT *, lag(e) OVER (PARTITION BY table_name, id ORDER BY seq) AS before FROM h)
+SELECT table_name, id, CAST(row_number() OVER w AS INTEGER) AS version, seq AS from_seq, lead(seq) OVER w AS to_seq,
+       CASE WHEN before IS NULL THEN [] ELSE list_sort(list_distinct(list_transform(
+         list_filter(e, lambda x: NOT list_contains(before, x)) || list_filter(before, lambda x: NOT list_contains(e, x)),
+         lambda x: string_split(x, chr(1))[1]))) END AS changed, fields
+FROM v WHERE e IS DISTINCT FROM before
+WINDOW w AS (PARTITION BY table_name, id ORDER BY seq)
+"""
+
 
 def _int(f: str) -> str:
     return f"CASE WHEN regexp_full_match({f}, '[+-]?[0-9]+') THEN try_cast({f} AS BIGINT) END"

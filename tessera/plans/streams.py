@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.plans.records import RECORDS_CTE, SPACE_DIM_BODY, SPACE_TABLES_CTE
+from tessera.plans.records import PARTIAL_UPDATE_STATE_SQL, RECORDS_CTE, SPACE_DIM_BODY, SPACE_TABLES_CTE
 from tessera.session import run_dir
 from tessera.sources.tables import Tables
 from tessera.streaming import aggregates as agg
@@ -26,6 +26,14 @@ def record_stream_load(spark: SparkSession, base: str, root: str | None = None,
     return rs.keyed_state(spark, root).select("table_name", "id", "seq", "fields")
 
 
+def partial_stream_load(spark: SparkSession, base: str, root: str | None = None,
+                        max_files_per_trigger: int | None = None, compact_every: int = 16) -> DataFrame:
+    """Load the change-record stream so that each record updates only the fields it carries."""
+    root = root or run_dir(spark, "partial_load")
+    rs.load_partial_records(spark, base, root, max_files_per_trigger, compact_every)
+    return rs.partial_state(spark, root)
+
+
 def space_dim_stream(spark: SparkSession, base: str, root: str | None = None,
                      max_files_per_trigger: int | None = None, compact_every: int = 16) -> DataFrame:
     """Keep the space dimension current while change records stream in."""
@@ -102,6 +110,11 @@ FROM (SELECT c.table_name, c.id, c.seq, f.field, f.value_text, f.pos
 GROUP BY table_name, id, seq
 """
 
+PARTIAL_STREAM_LOAD_SQL = f"""
+SELECT table_name, id, max(last_seq) AS last_seq, map_from_entries(list({{'key': field, 'value': value_text}})) AS fields
+FROM ({PARTIAL_UPDATE_STATE_SQL}) GROUP BY table_name, id
+"""
+
 LOAD_FILES_EXPORT_SQL = f"""
 WITH {RECORDS_CTE}
 SELECT r.table_name, r.seq, 'space-change-00000000' AS label,

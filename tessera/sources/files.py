@@ -40,18 +40,19 @@ def list_files(spark: SparkSession, folder: str, pattern: str | None = None) ->
 
 
 def decode_text(data: bytes, encoding: str | None = None) -> tuple[str, str]:
-    """Text of ``data`` and the encoding used: a byte-order mark wins, then strict
-    UTF-8, then the best guess of ``charset_normalizer`` (for example GBK)."""
+    """Text of ``data`` and the encoding used: a byte-order mark wins, then strict UTF-8,
+    then strict GB18030 (which includes GBK), then the best guess of ``charset_normalizer``."""
     if encoding:
         return data.decode(encoding), encoding
     if data.startswith(b"\xef\xbb\xbf"):
         return data[3:].decode("utf-8"), "utf-8-sig"
     if data.startswith((b"\xff\xfe", b"\xfe\xff")):
         return data.decode("utf-16"), "utf-16"
-    try:
-        return data.decode("utf-8"), "utf-8"
-    except UnicodeDecodeError:
-        pass
+    for strict in ("utf-8", "gb18030"):
+        try:
+            return data.decode(strict), strict
+        except UnicodeDecodeError:
+            pass
     try:
         from charset_normalizer import from_bytes
 
@@ -105,7 +106,7 @@ def _text_pages(data: bytes) -> list[list[str]]:
 def _html_pages(data: bytes) -> list[list[str]]:
     title, body = page_text(decode_text(data)[0])
     paras = [p.strip() for p in body.split("\n")]
-    return [([title] if title else []) + [p for p in paras if p]]
+    return [([title] if title else []) + [p for p in paras if p] or [""]]
 
 
 def _json_pages(data: bytes) -> list[list[str]]:
@@ -134,9 +135,12 @@ def _decode_documents(decoders: dict[str, Decoder]):
         for b in batches:
             rows = []
             for path, content in zip(b["path"], b["content"]):
-                data = bytes(content)
+                data = bytes(content or b"")
                 kind = file_type(path, data[:512])
                 decoder = decoders.get(kind)
+                if content is None:
+                    rows.append((path, kind, None, None, None, "no content"))
+                    continue
                 if decoder is None:
                     rows.append((path, kind, None, None, None, f"no decoder for file type '{kind}'"))
                     continue
@@ -152,7 +156,12 @@ def _decode_documents(decoders: dict[str, Decoder]):
 
 
 def read_documents(spark: SparkSession, folder: str, decoders: dict[str, Decoder] | None = None) -> DataFrame:
-    """Paragraph rows ``(path, file_type, page_num, para_id, text, tokens, error)`` for every file.
+    """Paragraph rows of every file in ``folder`` (see :func:`decode_documents`)."""
+    return decode_documents(list_files(spark, folder), decoders)
+
+
+def decode_documents(files: DataFrame, decoders: dict[str, Decoder] | None = None) -> DataFrame:
+    """Paragraph rows ``(path, file_type, page_num, para_id, text, tokens, error)`` of files ``(path, content)``.
 
     Files are typed by extension, or by sniffing HTML when they have none.
     PDF and Office decoders are caller-supplied (``decoders`` maps a file type
@@ -160,9 +169,8 @@ def read_documents(spark: SparkSession, folder: str, decoders: dict[str, Decoder
     decoder, or one whose decoder fails, becomes a single error row.
     """
     merged = {**DEFAULT_DECODERS, **(decoders or {})}
-    ship_package(spark)
-    files = list_files(spark, folder).select("path", "content")
-    out = files.mapInPandas(_decode_documents(merged), "path string, file_type string, page_num int, para_id int, "
+    ship_package(files.sparkSession)
+    out = files.select("path", "content").mapInPandas(_decode_documents(merged), "path string, file_type string, page_num int, para_id int, "
                                                       "text string, error string")
     return out.select("path", "file_type", "page_num", "para_id", "text",
                       token_count(F.col("text")).alias("tokens"), "error")
@@ -239,12 +247,11 @@ def _workbook_rows(all_sheets: bool):
     return run
 
 
-def read_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx", all_sheets: bool = False) -> DataFrame:
-    """Rows of every workbook under ``folder``: ``(path, sheet, row_num, cells map, error)``,
+def read_workbooks(files: DataFrame, all_sheets: bool = False) -> DataFrame:
+    """Rows of workbooks ``(path, content)``: ``(path, sheet, row_num, cells map, error)``,
     first row as header; only the first sheet unless ``all_sheets``."""
-    ship_package(spark)
-    files = list_files(spark, folder, pattern).select("path", "content")
-    return files.mapInPandas(_workbook_rows(all_sheets), "path string, sheet string, row_num int, "
+    ship_package(files.sparkSession)
+    return files.select("path", "content").mapInPandas(_workbook_rows(all_sheets), "path string, sheet string, row_num int, "
                                                          "cells map<string,string>, error string")
 
 

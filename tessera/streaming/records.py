@@ -75,6 +75,35 @@ def load_records(spark: SparkSession, base: str, root: str, max_files_per_trigge
     run_batches(stream_table(spark, base, "space_change", max_files_per_trigger), handle, f"{root}/_checkpoint")
 
 
+def _newest_fields(rows: DataFrame) -> DataFrame:
+    """Per source row and field the value of the newest record that carries the field."""
+    g = rows.groupBy("table_name", "id", "field").agg(F.max_by(F.struct("seq", "value"), "seq").alias("_last"))
+    return g.select("table_name", "id", "field", "_last.*")
+
+
+def load_partial_records(spark: SparkSession, base: str, root: str, max_files_per_trigger: int | None = None,
+                         compact_every: int = 16) -> None:
+    """Stream ``space_change`` in partial-column mode: a record changes only the fields it carries."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        acc, rej = _accepted(batch)
+        carried = acc.select("table_name", "id", "seq", F.explode_outer("fields").alias("field", "value"))
+        write_batch(_newest_fields(carried), f"{root}/fields", batch_id, ["table_name"])
+        write_batch(rej, f"{root}/quarantine", batch_id)
+        if batch_id > 0 and batch_id % compact_every == 0:
+            write_snapshot(_newest_fields(read_compacted(spark, f"{root}/fields", batch_id)), f"{root}/fields", batch_id)
+
+    run_batches(stream_table(spark, base, "space_change", max_files_per_trigger), handle, f"{root}/_checkpoint")
+
+
+def partial_state(spark: SparkSession, root: str) -> DataFrame:
+    """Current rows ``(table_name, id, last_seq, fields)`` of the partial-column load."""
+    newest = _newest_fields(read_compacted(spark, f"{root}/fields"))
+    entries = F.collect_list(F.when(F.col("field").isNotNull(), F.struct("field", "value")))
+    return newest.groupBy("table_name", "id").agg(F.max("seq").alias("last_seq"),
+                                                  F.map_from_entries(entries).alias("fields"))
+
+
 def _ids(df: DataFrame, col: str = "id") -> DataFrame:
     return df.select(F.col(col).alias("id")).where(F.col("id").isNotNull()).distinct()
 

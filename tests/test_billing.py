@@ -24,6 +24,9 @@ CASES = [
     (b.daily_indicators, b.DAILY_INDICATORS_SQL),
     (b.customer_statement, b.CUSTOMER_STATEMENT_SQL),
     (b.arrears_aging, b.ARREARS_AGING_SQL),
+    (b.advance_balances, b.ADVANCE_BALANCES_SQL),
+    (b.bank_collection_list, b.BANK_COLLECTION_LIST_SQL),
+    (b.payment_reconciliation, b.PAYMENT_RECONCILIATION_SQL),
 ]
 
 
