@@ -144,14 +144,14 @@ def rejected_records(changes: DataFrame) -> DataFrame:
 
 
 def route_counts(changes: DataFrame) -> DataFrame:
-    n = normalize(changes)
-    accepted = accepted_records(changes).select("seq", "id")
+    """Accepted and rejected records and distinct row ids per target table, in one pass."""
     target = F.when(F.col("_keys").isNull(), F.lit("")).otherwise(F.col("table_name"))
-    j = n.select("seq", target.alias("target"), "accepted").join(accepted, "seq", "left")
-    return j.groupBy("target").agg(
+    row_id = integer_text(F.try_element_at(F.map_from_arrays("fields", "values"), F.lit("id")))
+    routed = normalize(changes).select(target.alias("target"), "accepted", F.when(F.col("accepted"), row_id).alias("id"))
+    return routed.groupBy("target").agg(
         F.count_if(F.col("accepted")).cast("bigint").alias("accepted"),
         F.count_if(~F.col("accepted")).cast("bigint").alias("rejected"),
-        F.count_distinct(F.when(F.col("accepted"), F.col("id"))).cast("bigint").alias("keys"),
+        F.count_distinct("id").cast("bigint").alias("keys"),
     )
 
 

@@ -65,9 +65,9 @@ def current_plan_houses(spark: SparkSession, base: str) -> DataFrame:
     return sp.typed_table(current_source_rows(spark, base), "spc_plan_house", with_seq=True)
 
 
-def space_dim(spark: SparkSession, base: str) -> DataFrame:
-    """The conformed space dimension over the current source rows."""
-    return sp.space_dim(current_source_rows(spark, base))
+def space_dim(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """The conformed space dimension, one row per space id, stored at ``target`` and read back."""
+    return sinks.overwrite_table(sp.space_dim(current_source_rows(spark, base)), target or run_dir(spark, "space_dim"))
 
 
 def manage_house_rollup(spark: SparkSession, base: str) -> DataFrame:
