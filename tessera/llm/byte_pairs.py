@@ -23,6 +23,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from tessera.llm import arrays
 from tessera.session import ship_package
@@ -203,9 +204,8 @@ def encode_texts(df: DataFrame, description: str, text: str = "text", into: str
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.list_(pa.int32()))], ["row", into])
 
     row = df.select(F.struct("*").alias("row"), F.col(text).alias("text"))
-    kind = row.schema["row"].dataType.simpleString()
     kept = [F.col("row")[c].alias(c) for c in df.columns if c != into]
-    return row.mapInArrow(run, f"row {kind}, `{into}` array<int>").select(*kept, into)
+    return row.mapInArrow(run, StructType([row.schema["row"]]).add(into, ArrayType(IntegerType()))).select(*kept, into)
 
 
 def decode_ids(df: DataFrame, description: str, ids: str = "ids", into: str = "decoded") -> DataFrame:
@@ -220,9 +220,8 @@ def decode_ids(df: DataFrame, description: str, ids: str = "ids", into: str = "d
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["row", into])
 
     row = df.select(F.struct("*").alias("row"), F.col(ids).alias("ids"))
-    kind = row.schema["row"].dataType.simpleString()
     kept = [F.col("row")[c].alias(c) for c in df.columns if c != into]
-    return row.mapInArrow(run, f"row {kind}, `{into}` string").select(*kept, into)
+    return row.mapInArrow(run, StructType([row.schema["row"]]).add(into, "string")).select(*kept, into)
 
 
 def round_trip(df: DataFrame, description: str, key: str = "doc_id", text: str = "text") -> DataFrame:

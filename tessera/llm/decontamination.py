@@ -86,7 +86,7 @@ def _mark(df: DataFrame, windows: pa.Table) -> DataFrame:
                         passage = _joined(raw, words, k, size)
                         hit = [item_of[x] for x in range(a, b) if text_of[x] == passage]
                         if hit:
-                            items[words.text[k]].update(hit)
+                            items[words.text[k]].update(x for x in hit if x is not None)
                             steps[k] += 1
                             steps[k + size] -= 1
                 covered = np.cumsum(steps[:-1]) > 0
@@ -114,7 +114,8 @@ def find_contamination(df: DataFrame, benchmark: DataFrame, text: str = "text",
     A-Z in lower case.  A word is hit when it lies in an occurrence of one of
     the benchmark's windows.  ``spans`` are the runs of hit words (start and
     end, exclusive, counted in words), ``items`` the items with windows found.
-    NULL and empty texts have no words; an item without words matches nothing.
+    NULL and empty texts have no words; an item without words matches nothing,
+    and one with a NULL id marks words but isn't listed.
     """
     spark = df.sparkSession
     ship_package(spark)
@@ -123,7 +124,7 @@ def find_contamination(df: DataFrame, benchmark: DataFrame, text: str = "text",
     windows = spark.read.parquet(path)
     blocks = max(1, -(-windows.count() // BLOCK))
     kept = [c for c in df.columns if c != into]
-    marked = df.select(F.struct(*kept).alias("row"), F.col(text).alias("text"), F.lit(0).cast("long").alias("n_words"),
+    marked = df.select(F.struct("*").alias("row"), F.col(text).alias("text"), F.lit(0).cast("long").alias("n_words"),
                        F.expr("cast(array() as array<struct<start: int, end: int>>)").alias("spans"),
                        F.expr("cast(array() as array<string>)").alias("items"))
     for k in range(blocks):

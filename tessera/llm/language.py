@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tessera.llm import arrays
 from tessera.llm.samples import in_part, labelled_texts
@@ -180,7 +181,7 @@ def predict_language(df: DataFrame, field: Field | None, text: str = "text") ->
     ship_package(df.sparkSession)
     kept = [c for c in df.columns if c not in ("lang_pred", "score")]
     if field is None:
-        return df.select(*kept, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return df.select(*[F.col(f"`{c}`") for c in kept], F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     shared = df.sparkSession.sparkContext.broadcast(field)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,9 +202,9 @@ def predict_language(df: DataFrame, field: Field | None, text: str = "text") ->
                     [batch.column(0).slice(s.first, s.last - s.first), pa.array(names, pa.string()), pa.array(score)],
                     ["row", "lang_pred", "score"])
 
-    rows = df.select(F.struct(*kept).alias("row"), F.col(text).alias("text"))
-    kind = rows.schema["row"].dataType.simpleString()
-    return rows.mapInArrow(run, f"row {kind}, lang_pred string, score double").select(
+    rows = df.select(F.struct("*").alias("row"), F.col(text).alias("text"))
+    schema = StructType([rows.schema["row"]]).add("lang_pred", "string").add("score", "double")
+    return rows.mapInArrow(run, schema).select(
         *[F.col("row")[c].alias(c) for c in kept], "lang_pred", "score")
 
 

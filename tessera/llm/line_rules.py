@@ -19,8 +19,8 @@ from tessera.session import run_dir
 from tessera.sources.tables import read_table
 
 SPACE = r"[ \t\n\x0B\f\r]+"
-#: Words in a repeated window, and bits for a window's place in its text.
-WINDOW, PLACE_BITS = 5, 28
+#: Words in a repeated window.
+WINDOW = 5
 
 
 def _sum(values: Column) -> Column:
@@ -31,20 +31,22 @@ def _repeated_words(df: DataFrame) -> DataFrame:
     """Add ``n_repeat_words``: words in windows of ``words`` that the text has twice or more.
 
     Window hashes are sorted together with their places, so equal windows
-    become neighbours; the words covered follow from the sorted places.
+    become neighbours; the words covered follow from the sorted places.  A
+    place takes as many low bits of the hash as the number of windows needs.
     """
     hashed = df.withColumn("_w", F.transform("words", lambda x: F.xxhash64(x)))
     parts = ", ".join(f"_w[i + {k}]" for k in range(WINDOW))
     last = f"size(_w) - {WINDOW}"
     hashed = hashed.withColumn("_g", F.expr(f"if({last} > 0, transform(sequence(0, {last}), i -> xxhash64({parts})), null)"))
     again = "size(array_distinct(_g)) < size(_g)"
-    packed = f"transform(_g, (h, i) -> (h & {-(1 << PLACE_BITS)}) | i)"
+    hashed = hashed.withColumn("_p", F.expr("shiftleft(1L, length(bin(size(_g))))"))
+    packed = "transform(_g, (h, i) -> (h & -_p) | i)"
     hashed = hashed.withColumn("_s", F.expr(
-        f"if({again}, transform(sort_array({packed}), x -> int(x & {(1 << PLACE_BITS) - 1})), null)"))
+        f"if({again}, transform(sort_array({packed}), x -> int(x & (_p - 1))), null)"))
     twin = "(k > 0 and _g[_s[k - 1]] = _g[i]) or (k < size(_s) - 1 and _g[_s[k + 1]] = _g[i])"
     hashed = hashed.withColumn("_d", F.expr(f"sort_array(filter(_s, (i, k) -> {twin}))"))
     covered = F.expr(f"transform(_d, (i, k) -> if(k = size(_d) - 1, {WINDOW}, least({WINDOW}, _d[k + 1] - i)))")
-    return hashed.withColumn("n_repeat_words", F.coalesce(_sum(covered), F.lit(0).cast("long"))).drop("_w", "_g", "_s", "_d")
+    return hashed.withColumn("n_repeat_words", F.coalesce(_sum(covered), F.lit(0).cast("long"))).drop("_w", "_g", "_p", "_s", "_d")
 
 
 def text_counts(df: DataFrame, text: str = "text") -> DataFrame:

@@ -86,7 +86,7 @@ def _bucket_counts(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame, size: int, share: tuple[int, int]) -> DataFrame:
-    """Per row: size and id of its n-gram set, id of its group, prefix and parity bits."""
+    """Per row of ``docs(key, ref, text)``: size and id of its n-gram set, id of its group, prefix and parity bits."""
     up, down = share
     spark = docs.sparkSession
     order = spark.sparkContext.broadcast(_bucket_counts(docs.select("text"), size))
@@ -94,7 +94,7 @@ def _signatures(docs: DataFrame, size: int, share: tuple[int, int]) -> DataFrame
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = order.value
         for batch in batches:
-            for s in arrays.slices(batch.column(1)):
+            for s in arrays.slices(batch.column(2)):
                 words = arrays.find_words(arrays.lower_ascii(s.data), s.offsets, arrays.NON_SPACE)
                 hashes, at = arrays.shingle_sets(words, s.last - s.first, size)
                 rank = np.minimum(counts[hashes >> np.uint64(64 - BUCKET_BITS)], (1 << 20) - 1).astype(np.uint64)
@@ -118,14 +118,14 @@ def _signatures(docs: DataFrame, size: int, share: tuple[int, int]) -> DataFrame
                                  int.from_bytes(group.digest(), "little", signed=True), prefix))
                 ids, groups, prefixes = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(s.first, s.last - s.first), pa.array(lengths), pa.array(ids, pa.int64()),
+                    [*[batch.column(k).slice(s.first, s.last - s.first) for k in range(2)], pa.array(lengths), pa.array(ids, pa.int64()),
                      pa.array(groups, pa.int64()), pa.array(prefixes, pa.list_(pa.int64())),
                      *[pa.array(np.ascontiguousarray(bits[:, k])) for k in range(4)]],
-                    ["key", "n", "set_id", "group_id", "prefix", *PARITY])
+                    ["key", "ref", "n", "set_id", "group_id", "prefix", *PARITY])
 
     kind = docs.schema["key"].dataType.simpleString()
-    return docs.select("key", "text").mapInArrow(
-        sign, f"key {kind}, n long, set_id long, group_id long, prefix array<long>, " + ", ".join(f"{p} long" for p in PARITY))
+    return docs.select("key", "ref", "text").mapInArrow(
+        sign, f"key {kind}, ref long, n long, set_id long, group_id long, prefix array<long>, " + ", ".join(f"{p} long" for p in PARITY))
 
 
 def _overlap(n: Column, m: Column, share: tuple[int, int]) -> Column:
@@ -158,19 +158,19 @@ def _stored(df: DataFrame, path: str) -> DataFrame:
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, share: tuple[int, int]) -> DataFrame:
     """The pairs ``(set_id, other_set_id)`` that link, judged on the whole texts.
 
-    Only texts whose key passes a bitmap of fixed size are moved to their pairs.
+    Only texts whose ``ref`` passes a bitmap of fixed size are moved to their pairs.
     """
     up, down = share
-    keyed = pairs.join(sets.select("set_id", "key"), "set_id").join(
-        sets.select(F.col("set_id").alias("other_set_id"), F.col("key").alias("other_key")), "other_set_id")
-    bit = F.pmod(F.xxhash64("key"), F.lit(1 << FILTER_BITS))
-    wanted = pairs.select("set_id").union(pairs.select("other_set_id")).distinct().join(sets.select("set_id", "key"), "set_id")
+    keyed = pairs.join(sets.select("set_id", "ref"), "set_id").join(
+        sets.select(F.col("set_id").alias("other_set_id"), F.col("ref").alias("other_ref")), "other_set_id")
+    bit = F.pmod("ref", F.lit(1 << FILTER_BITS))
+    wanted = pairs.select("set_id").union(pairs.select("other_set_id")).distinct().join(sets.select("set_id", "ref"), "set_id")
     bitmap = wanted.select(bit.alias("b")).groupBy(F.shiftright("b", 6).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, int(b & 63))")).alias("bits"))
     texts = docs.withColumn("b", bit).withColumn("word", F.shiftright("b", 6)).join(F.broadcast(bitmap), "word").where(
-        F.expr("(shiftrightunsigned(bits, int(b & 63)) & 1) = 1")).select("key", "text")
-    rows = keyed.join(texts, "key").join(
-        texts.select(F.col("key").alias("other_key"), F.col("text").alias("other_text")), "other_key")
+        F.expr("(shiftrightunsigned(bits, int(b & 63)) & 1) = 1")).select("ref", "text")
+    rows = keyed.join(texts, "ref").join(
+        texts.select(F.col("ref").alias("other_ref"), F.col("text").alias("other_text")), "other_ref")
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -209,10 +209,11 @@ def near_copies(df: DataFrame, key: str = "doc_id", text: str = "text", size: in
     spark = df.sparkSession
     ship_package(spark)
     folder = run_dir(spark, "near-copies")
-    docs = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    # Keys may repeat or be missing, so a set finds its text by a hash of both.
+    docs = df.select(F.col(key).alias("key"), F.xxhash64(key, text).alias("ref"), F.col(text).alias("text"))
     signed = _stored(_signatures(docs, size, share), f"{folder}/signed")
     sets = _stored(signed.where("n > 0").groupBy("set_id").agg(
-        F.min("key").alias("key"), *[F.min(c).alias(c) for c in ("group_id", "n", *PARITY)]), f"{folder}/sets")
+        F.min("ref").alias("ref"), *[F.min(c).alias(c) for c in ("group_id", "n", *PARITY)]), f"{folder}/sets")
     groups = signed.where("n > 0").groupBy("group_id").agg(
         F.first("prefix").alias("prefix"), F.min("n").alias("n"), (F.min("set_id") < F.max("set_id")).alias("several"))
     listed = groups.select("group_id", "n", "several", F.posexplode("prefix").alias("pos", "token"))

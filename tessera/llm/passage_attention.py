@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tessera.llm import arrays
 from tessera.llm.samples import in_part, labelled_texts
@@ -167,7 +168,7 @@ def score_quality(df: DataFrame, model: AttentionModel | None, text: str = "text
     ship_package(df.sparkSession)
     kept = [c for c in df.columns if c != into]
     if model is None:
-        return df.select(*kept, F.lit(0.5).alias(into))
+        return df.select(*[F.col(f"`{c}`") for c in kept], F.lit(0.5).alias(into))
     shared = df.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,9 +177,9 @@ def score_quality(df: DataFrame, model: AttentionModel | None, text: str = "text
                 found = scores(shared.value, *passage_features(s.data, s.offsets)).round(9)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(s.first, s.last - s.first), pa.array(found)], ["row", "score"])
 
-    rows = df.select(F.struct(*kept).alias("row"), F.col(text).alias("text"))
-    kind = rows.schema["row"].dataType.simpleString()
-    return rows.mapInArrow(run, f"row {kind}, score double").select(*[F.col("row")[c].alias(c) for c in kept], F.col("score").alias(into))
+    rows = df.select(F.struct("*").alias("row"), F.col(text).alias("text"))
+    schema = StructType([rows.schema["row"]]).add("score", "double")
+    return rows.mapInArrow(run, schema).select(*[F.col("row")[c].alias(c) for c in kept], F.col("score").alias(into))
 
 
 def document_quality(spark: SparkSession, base: str) -> AttentionModel | None:

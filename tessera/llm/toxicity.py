@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tessera.llm import arrays
 from tessera.llm.samples import in_part, labelled_texts
@@ -215,9 +216,9 @@ def score_toxicity(df: DataFrame, grammar: Grammar, text: str = "text", into: st
                     [batch.column(0).slice(s.first, s.last - s.first), pa.array((1 / (1 + np.exp(-np.clip(total, -40, 40)))).round(9))],
                     ["row", "score"])
 
-    rows = df.select(F.struct(*kept).alias("row"), F.col(text).alias("text"))
-    kind = rows.schema["row"].dataType.simpleString()
-    return rows.mapInArrow(run, f"row {kind}, score double").select(*[F.col("row")[c].alias(c) for c in kept], F.col("score").alias(into))
+    rows = df.select(F.struct("*").alias("row"), F.col(text).alias("text"))
+    schema = StructType([rows.schema["row"]]).add("score", "double")
+    return rows.mapInArrow(run, schema).select(*[F.col("row")[c].alias(c) for c in kept], F.col("score").alias(into))
 
 
 def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from tessera.llm import decontamination
 from tessera.llm.decontamination import find_contamination, is_contaminated, remove_contaminated, remove_spans
 
@@ -63,4 +65,7 @@ def test_removal(spark):
     assert sorted(r.doc_id for r in remove_contaminated(df, benchmark).collect()) == [2, 3]
     assert dict(remove_spans(df, benchmark).collect()) == {1: "(Before) after.", 2: "clean text", 3: None}
     assert remove_contaminated(df.limit(0), benchmark).count() == 0
+    nameless = spark.createDataFrame([(1, passage), (None, passage)], "item_id long, text string")
+    found = find_contamination(df.withColumn("a.b c", F.lit(1)), nameless).where("doc_id = 1").first()
+    assert (found["a.b c"], found.contamination.n_hit, found.contamination["items"]) == (1, 15, ["1"])
     assert remove_contaminated(df, benchmark.limit(0)).count() == 3

@@ -6,6 +6,7 @@ import itertools
 import os
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tessera.llm import language
 from tessera.sources.tables import read_table
@@ -44,7 +45,7 @@ def test_held_out_accuracy_and_switches(spark):
 
 def test_odd_texts(spark):
     texts = [None, "", " 12 …", "🙂", "word", "é" * 50_000, "a b. " * 30_000]
-    df = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, row string")
+    df = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, row string").withColumn("a.b c", F.lit(1))
     labelled = spark.createDataFrame([("one two", "en"), ("eins zwei", "de"), (None, "de"), ("x", None), ("", "fr")], "text string, label string")
     found = language.predict_language(df, language.fit(labelled)).collect()
     assert [r.lang_pred for r in found[:4]] == ["und"] * 4 and all(r.lang_pred in ("en", "de") for r in found[4:])

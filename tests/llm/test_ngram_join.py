@@ -58,6 +58,25 @@ def test_components_equal_all_pairs(spark):
         assert found == brute_force(rows, size, up, 100)
 
 
+def test_repeated_and_missing_keys(spark):
+    """Versions of a text under one key are compared by their own words."""
+    rng = random.Random(8)
+    base = [f"w{k}" for k in range(200)]
+    rows = []
+    for key in range(12):
+        for changes in (0, 5, 5, 6, 7, 8):
+            copy = [f"{w}-{key}" for w in base]
+            for at in rng.sample(range(200), changes):
+                copy[at] = f"new{rng.random()}"
+            rows.append((key, " ".join(copy)))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, near_copies(df).collect())) == brute_force(rows, 3, 90, 100)
+    loose = [(None, rows[0][1]), (None, rows[0][1] + " end"), (None, rows[6][1]), (7, rows[6][1] + " end"), (None, None)]
+    found = near_copies(spark.createDataFrame(loose, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or -1, r.n_shingles, r.component_id or -1) for r in found) == [
+        (-1, 0, -1), (-1, 198, -1), (-1, 198, 7), (-1, 199, -1), (7, 199, 7)]
+
+
 def test_one_row_of_each_group_stays(spark):
     text = " ".join(f"w{k}" for k in range(50))
     rows = [(3, text), (1, text + " more"), (2, None), (4, ""), (5, "other words")]

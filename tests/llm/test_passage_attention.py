@@ -35,7 +35,7 @@ def test_attention_finds_the_bad_passage():
 
 def test_odd_texts(spark):
     texts = [None, "", " \n", "word", "é" * 50_000, "a b " * 30_000]
-    df = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, row string")
+    df = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, row string").withColumn("a.b c", F.lit(1))
     labelled = spark.createDataFrame([("good words here", 1), ("### $$$", 0), (None, 0), ("x", None)], "text string, label int")
     found = attention.score_quality(df, attention.fit(labelled)).collect()
     assert len(found) == len(texts) and all(0 <= r.score <= 1 for r in found)

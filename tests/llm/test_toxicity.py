@@ -33,7 +33,7 @@ def test_patterns_of_clauses():
 
 def test_odd_texts(spark):
     texts = [None, "", " ...", "word", "é" * 50_000, "a b. " * 30_000]
-    df = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, row string")
+    df = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, row string").withColumn("a.b c", F.lit(1))
     labelled = spark.createDataFrame([(f"{k} some blorb text", 1) for k in range(9)] + [(f"{k} some text", 0) for k in range(9)] + [(None, 0), ("x", None)], "text string, label int")
     grammar = toxicity.fit(labelled)
     assert all(r.score < 0.5 for r in toxicity.score_toxicity(df, grammar).collect())
