@@ -28,6 +28,8 @@ from tessera.sources.tables import read_table
 
 #: Words in a passage, labelled documents and passages of each to learn from.
 PASSAGE, SAMPLE, SAMPLE_PASSAGES = 100, 6000, 50
+#: Bytes of text that are described at once; a worker needs about 70 times as many.
+AT_ONCE = 1 << 20
 #: Character classes by their ASCII members; lower-case letters and the rest are class 0.
 CLASSES = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " \t\r", "\n", ".,;:'\"-()?", "!", "#*$%&", "|", "<>{}[]=\\/_@~^+`")
 _CLASS_OF = np.zeros(256, np.int64)
@@ -141,7 +143,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "label") -> Attent
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for s in arrays.slices(batch.column(0)):
+            for s in arrays.slices(batch.column(0), AT_ONCE):
                 features, first = passage_features(s.data, s.offsets)
                 rows = []
                 for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True):
@@ -166,20 +168,21 @@ def score_quality(df: DataFrame, model: AttentionModel | None, text: str = "text
     every score is 0.5.
     """
     ship_package(df.sparkSession)
-    kept = [c for c in df.columns if c != into]
     if model is None:
-        return df.select(*[F.col(f"`{c}`") for c in kept], F.lit(0.5).alias(into))
+        return df.withColumn(into, F.lit(0.5))
     shared = df.sparkSession.sparkContext.broadcast(model)
+    rows = df.drop(into)
+    kept, place = rows.columns, rows.columns.index(text)
+    rows = rows.select(F.struct("*").alias("row"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for s in arrays.slices(batch.column(1)):
+            for s in arrays.slices(batch.column(0).field(place), AT_ONCE):
                 found = scores(shared.value, *passage_features(s.data, s.offsets)).round(9)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(s.first, s.last - s.first), pa.array(found)], ["row", "score"])
 
-    rows = df.select(F.struct("*").alias("row"), F.col(text).alias("text"))
-    schema = StructType([rows.schema["row"]]).add("score", "double")
-    return rows.mapInArrow(run, schema).select(*[F.col("row")[c].alias(c) for c in kept], F.col("score").alias(into))
+    return rows.mapInArrow(run, StructType([*rows.schema]).add("score", "double")).select(
+        *[F.col("row")[c].alias(c) for c in kept], F.col("score").alias(into))
 
 
 def document_quality(spark: SparkSession, base: str) -> AttentionModel | None:
