@@ -17,9 +17,8 @@ from tessera.sources.tables import read_table
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the simple rules or hold little but lines that their host repeats."""
-    kept = line_rules.quality_rules(docs).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(F.col("_kept")), "left_semi")
+    """Remove lines that a host repeats; drop documents that fail the simple rules or hold little else."""
+    return line_rules.kept_documents(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ texts of one host than the limit is removed from all but the first document
 that has it.  A document that loses nearly all of its text that way holds
 little of its own and is rejected.
 
-All steps are DataFrame functions.  Texts are read once; what the later steps
-need of them (counts and line hashes) is stored in the shared folder.
+All steps are DataFrame functions.  Texts are read twice: first for their line
+hashes, from which the lines above the limits are found and stored by host in
+the shared folder, then to count and to remove those lines.
 """
 
 from __future__ import annotations
@@ -69,9 +70,65 @@ def text_counts(df: DataFrame, text: str = "text") -> DataFrame:
     return out.withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
 
 
+def _plain_lines(text: Column) -> Column:
+    """The lines of a text, with case and white space normalised."""
+    return F.transform(F.split(F.coalesce(text, F.lit("")), "\n"),
+                       lambda x: F.lower(F.btrim(F.regexp_replace(x, SPACE, " "))))
+
+
+def _lines_above_limits(df: DataFrame, least: int, percent: int) -> DataFrame:
+    """One row per ``host`` with lines above the limits: ``above`` has each line's hash and its first document.
+
+    ``df`` has ``host``, ``text``, its hash ``copy``, and ``document``, a hash of key and text.
+    """
+    spark = df.sparkSession
+    folder = run_dir(spark, "line-rules")
+    df.select(
+        "host", "copy", F.struct(F.monotonically_increasing_id().alias("row"), "document").alias("first"),
+        F.transform(F.array_distinct(F.filter(_plain_lines(F.col("text")), lambda x: x != "")), lambda x: F.xxhash64(x)).alias("lines"),
+    ).write.parquet(f"{folder}/lines")
+    stored = spark.read.parquet(f"{folder}/lines")
+
+    found = stored.select("host", "copy", "first", F.explode("lines").alias("line"))
+    texts = found.groupBy("host", "line", "copy").agg(F.min("first").alias("first")).groupBy("host", "line").agg(
+        F.count("*").alias("texts"), F.min("first").alias("first")).where(F.col("texts") > least)
+    hosts = stored.groupBy("host").agg(F.count("*").alias("documents"))
+    above = texts.join(hosts, "host").where(100 * F.col("texts") > percent * F.col("documents"))
+    above.groupBy("host").agg(F.collect_list(F.struct("line", F.col("first.document").alias("first"))).alias("above")).write.parquet(
+        f"{folder}/above")
+    return spark.read.parquet(f"{folder}/above")
+
+
+def _judged(df: DataFrame, key: str, text: str, host: str, least: int, percent: int, own_percent: int) -> tuple[DataFrame, dict[str, str]]:
+    """``df`` with what :func:`quality_rules` adds and ``text`` without the removed lines; its columns are renamed as the dict says."""
+    names = {c: f"_c{k}" for k, c in enumerate(df.columns)}
+    whole = F.col(names[text])
+    rows = df.toDF(*names.values()).withColumns({
+        "host": F.coalesce(F.col(names[host]).cast("string"), F.lit("")), "document": F.xxhash64(names[key], names[text])})
+    above = _lines_above_limits(rows.select("host", "document", whole.alias("text"), F.xxhash64(whole).alias("copy")), least, percent)
+    rows = text_counts(rows.join(above, "host", "left"), names[text])
+
+    rows = rows.withColumn("plain", F.when(F.col("above").isNotNull(), _plain_lines(whole)))
+    elsewhere = F.transform(F.filter("above", lambda x: x["first"] != F.col("document")), lambda x: x["line"])
+    rows = rows.withColumn("removed", F.array_intersect(F.transform("plain", lambda x: F.xxhash64(x)), elsewhere))
+
+    def is_removed(line: Column) -> Column:
+        return F.array_contains("removed", F.xxhash64(line))
+
+    some = F.size("removed") > 0
+    left = F.filter(F.split(whole, "\n"), lambda x, k: ~is_removed(F.get("plain", k)))
+    rows = rows.withColumns({
+        "total": F.when(some, _sum(F.transform("plain", lambda x: F.length(x)))),
+        "removed_chars": F.when(some, _sum(F.transform(F.filter("plain", is_removed), lambda x: F.length(x)))).otherwise(F.lit(0).cast("long")),
+        names[text]: F.when(some, F.array_join(left, "\n")).otherwise(whole)})
+    own = F.coalesce(100 * (F.col("total") - F.col("removed_chars")) >= own_percent * F.col("total"), F.lit(True))
+    return rows.withColumn("kept", ~F.col("base_failed") & own), names
+
+
 def quality_rules(df: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source",
                   least: int = 20, percent: int = 10, own_percent: int = 20) -> DataFrame:
-    """One row per row of ``df``: ``key``, the counts of :func:`text_counts`, and ``kept``.
+    """One row per row of ``df``: ``key``, ``text`` without the removed lines, the counts of
+    :func:`text_counts` for the whole text, ``kept``, and the removed lines' ``removed_chars``.
 
     A line is above the limit on a host if more than ``least`` distinct texts
     and more than ``percent`` per cent of the host's texts have it; copies of
@@ -79,30 +136,17 @@ def quality_rules(df: DataFrame, key: str = "doc_id", text: str = "text", host:
     at least ``own_percent`` per cent of its characters lie in other lines.
     Rows with a NULL host form one host; NULL texts have no words and fail.
     """
-    spark = df.sparkSession
-    folder = run_dir(spark, "line-rules")
-    lines = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"),
-                        lambda x: F.lower(F.btrim(F.regexp_replace(x, SPACE, " "))))
-    counted = text_counts(df.select(F.col(key).alias("key"), F.col(host).cast("string").alias("host"), F.col(text).alias("text")))
-    counted.select(
-        "*", F.monotonically_increasing_id().alias("row"), F.xxhash64("text").alias("copy"),
-        F.transform(F.filter(lines, lambda x: x != ""), lambda x: F.struct(F.xxhash64(x).alias("line"), F.length(x).alias("size"))).alias("lines"),
-    ).drop("text").write.parquet(f"{folder}/counted")
-    counted = spark.read.parquet(f"{folder}/counted")
-
-    found = counted.select("row", "copy", F.coalesce("host", F.lit("")).alias("host"), F.explode("lines").alias("x")).select(
-        "row", "copy", "host", "x.line", "x.size")
-    texts = found.groupBy("host", "line", "copy").agg(F.min("row").alias("first")).groupBy("host", "line").agg(
-        F.count("*").alias("texts"), F.min("first").alias("first")).where(F.col("texts") > least)
-    hosts = counted.groupBy(F.coalesce("host", F.lit("")).alias("host")).agg(F.count("*").alias("documents"))
-    above = texts.join(hosts, "host").where(100 * F.col("texts") > percent * F.col("documents")).select("host", "line", "first")
-    removed = found.join(above, ["host", "line"]).where("row <> first").groupBy("row").agg(F.sum("size").alias("removed"))
-    total = _sum(F.transform("lines", lambda x: x["size"]))
-    own = F.col("total") - F.coalesce("removed", F.lit(0))
-    return counted.withColumn("total", total).join(removed, "row", "left").select(
-        F.col("key").alias(key), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & (100 * own >= own_percent * F.col("total"))).alias("kept"),
-        (F.col("total") - own).alias("removed_chars"))
+    rows, names = _judged(df, key, text, host, least, percent, own_percent)
+    return rows.select(
+        F.col(names[key]).alias(key), F.col(names[text]).alias(text), "n_words", "word_chars", "n_symbols", "n_dup_lines",
+        "n_repeat_words", "base_failed", "kept", "removed_chars")
+
+
+def kept_documents(df: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source",
+                   least: int = 20, percent: int = 10, own_percent: int = 20) -> DataFrame:
+    """The rows of ``df`` that :func:`quality_rules` keeps, with ``text`` without the removed lines."""
+    rows, names = _judged(df, key, text, host, least, percent, own_percent)
+    return rows.where("kept").select(*[F.col(own).alias(c) for c, own in names.items()])
 
 
 def judged_documents(spark: SparkSession, base: str) -> DataFrame:

@@ -8,7 +8,7 @@ import re
 import duckdb
 import pytest
 
-from tessera.llm.line_rules import TEXT_COUNTS_SQL, judged_documents, quality_rules, text_counts
+from tessera.llm.line_rules import TEXT_COUNTS_SQL, judged_documents, kept_documents, quality_rules, text_counts
 
 
 def repeated(text):
@@ -54,3 +54,17 @@ def test_lines_above_the_limit(spark):
     assert all(kept[k] for k in [*range(40), 200, *range(300, 350)])
     assert sum(kept[k] for k in range(100, 105)) <= 1 and not kept[201] and not kept[202]
     assert quality_rules(df.limit(0)).count() == 0
+
+
+def test_removed_lines_are_gone_from_the_text(spark):
+    notice = "This made-up notice stands on every page of the host"
+    own = [f"page {k} has a line of its own with more than ten words in it\n\n  and this one {k}\n" for k in range(40)]
+    rows = [(k, f"{notice.upper()} \n{text}", "a", 1) for k, text in enumerate(own)] + [(100, f"{notice}\n{own[0]}", "b", 1)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, above int").coalesce(1)
+    whole = {r[0]: r[1] for r in rows}
+    wanted = {k: whole[k] if k in (0, 100) else own[k] for k in whole}
+    found = quality_rules(df).collect()
+    assert {r.doc_id: r.text for r in found} == wanted
+    assert {r.doc_id: r.removed_chars for r in found} == {k: 0 if k in (0, 100) else len(notice) for k in whole}
+    left = kept_documents(df)
+    assert left.columns == df.columns and {r.doc_id: r.text for r in left.collect()} == wanted
