@@ -92,8 +92,8 @@ def _lines_above_limits(df: DataFrame, least: int, percent: int) -> DataFrame:
     found = stored.select("host", "copy", "first", F.explode("lines").alias("line"))
     texts = found.groupBy("host", "line", "copy").agg(F.min("first").alias("first")).groupBy("host", "line").agg(
         F.count("*").alias("texts"), F.min("first").alias("first")).where(F.col("texts") > least)
-    hosts = stored.groupBy("host").agg(F.count("*").alias("documents"))
-    above = texts.join(hosts, "host").where(100 * F.col("texts") > percent * F.col("documents"))
+    hosts = stored.select("host", "copy").distinct().groupBy("host").agg(F.count("*").alias("all_texts"))
+    above = texts.join(hosts, "host").where(100 * F.col("texts") > percent * F.col("all_texts"))
     above.groupBy("host").agg(F.collect_list(F.struct("line", F.col("first.document").alias("first"))).alias("above")).write.parquet(
         f"{folder}/above")
     return spark.read.parquet(f"{folder}/above")

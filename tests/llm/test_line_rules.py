@@ -68,3 +68,12 @@ def test_removed_lines_are_gone_from_the_text(spark):
     assert {r.doc_id: r.removed_chars for r in found} == {k: 0 if k in (0, 100) else len(notice) for k in whole}
     left = kept_documents(df)
     assert left.columns == df.columns and {r.doc_id: r.text for r in left.collect()} == wanted
+
+
+def test_copies_do_not_lower_a_lines_share(spark):
+    notice = "This made-up notice stands on a good part of the pages of the host"
+    words = "has ten words or more of its own so that it passes"
+    rows = [(k, f"{notice}\npage {k} {words}" if k < 30 else f"page {k} {words}", "a") for k in range(200)]
+    rows += [(1000 + k, f"one text {words}", "a") for k in range(300)]
+    found = quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sum(r.removed_chars > 0 for r in found) == 29
