@@ -185,6 +185,25 @@ def embed_chunks(spark: SparkSession, base: str) -> DataFrame:
     return inf.embed_chunks(stored_chunks(spark, base))
 
 
+def vector_ranking(spark: SparkSession, chunks: DataFrame, queries: DataFrame, slice_chars: int = 2000) -> DataFrame:
+    """All chunks ranked per query by the cosine distance of their nearest slice.
+
+    The embedder reads short texts, so a chunk is embedded in slices of
+    ``slice_chars`` characters and a passage counts wherever it stands."""
+    content = F.coalesce("content", F.lit(""))
+    last = F.greatest(F.lit(0), F.ceil(F.length(content) / slice_chars).cast("int") - 1)
+    parts = F.transform(F.sequence(F.lit(0), last), lambda k: content.substr(k * slice_chars + 1, F.lit(slice_chars)))
+    slices = sinks.overwrite_table(chunks.select("doc_id", "chunk_id", F.explode(parts).alias("content")).withColumn(
+        "tid", F.monotonically_increasing_id()), run_dir(spark, "chunk_slices"))
+    targets = inf.embed_texts(slices, ["tid"], "content", max_chars=slice_chars).withColumnRenamed("embedding", "vec")
+    qvec = inf.embed_texts(queries, ["item_id"], "text").select(F.col("item_id").alias("qid"), F.col("embedding").alias("vec"))
+    nearest = rt.block_topk(qvec, targets, max(1, slices.count()), metric="cosine")
+    scores = nearest.join(slices.select("tid", "doc_id", "chunk_id"), "tid").groupBy(
+        F.col("qid").alias("item_id"), "doc_id", "chunk_id").agg((-F.min("distance")).alias("score"))
+    return rt.rank_scores_distributed(sinks.overwrite_table(scores, run_dir(spark, "slice_scores"))).select(
+        "item_id", "doc_id", "chunk_id", "rank")
+
+
 def hybrid_search(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     """Top ``k`` chunks per benchmark query by reciprocal rank fusion of the BM25
     ranking and a vector ranking, with pinned opening chunks first when the
@@ -193,13 +212,7 @@ def hybrid_search(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     chunks = stored_chunks(spark, base)
     queries = Tables(spark, base).benchmark
     keyword = rt.rank_scores_distributed(rt.bm25_scores(chunks, queries, index=stored_index(spark, chunks)))
-    ids = sinks.overwrite_table(chunks.select("doc_id", "chunk_id", "content").withColumn(
-        "tid", F.monotonically_increasing_id()), run_dir(spark, "chunk_ids"))
-    targets = inf.embed_texts(ids, ["tid"], "content").withColumnRenamed("embedding", "vec")
-    qvec = inf.embed_texts(queries, ["item_id"], "text").select(F.col("item_id").alias("qid"), F.col("embedding").alias("vec"))
-    nearest = rt.block_topk(qvec, targets, max(1, ids.count()), metric="cosine")
-    vector = nearest.join(ids.select("tid", "doc_id", "chunk_id"), "tid").select(
-        F.col("qid").alias("item_id"), "doc_id", "chunk_id", "rank")
+    vector = vector_ranking(spark, chunks, queries)
     rankings = keyword.select("item_id", "doc_id", "chunk_id", "rank").unionByName(vector)
     single = chunks.select(F.count_distinct("doc_id")).scalar() == 1
     pins = rt.front_page_boost(chunks).where(single).withColumn("_one", F.lit(1))

@@ -245,3 +245,13 @@ def test_distributed_ranks_equal_window_ranks(spark):
     a = {(r.item_id, r.doc_id, r.chunk_id): r.rank for r in rt.rank_scores(scores).collect()}
     b = {(r.item_id, r.doc_id, r.chunk_id): r.rank for r in rt.rank_scores_distributed(scores).collect()}
     assert a == b
+
+
+def test_vector_ranking_reads_whole_chunks(spark):
+    passage = "copper lanterns drift above the quiet harbour"
+    filler = "ordinary words about nothing in particular " * 140
+    chunks = spark.createDataFrame([(1, 0, filler), (2, 0, filler[:4000] + passage), (3, 0, "copper and other words"), (4, 0, None)],
+                                   "doc_id long, chunk_id int, content string")
+    queries = spark.createDataFrame([(7, passage)], "item_id long, text string")
+    ranks = {r.doc_id: r["rank"] for r in cp.vector_ranking(spark, chunks, queries).collect()}
+    assert sorted(ranks.values()) == [1, 2, 3, 4] and ranks[2] == 1
