@@ -146,7 +146,9 @@ def kept_documents(df: DataFrame, key: str = "doc_id", text: str = "text", host:
                    least: int = 20, percent: int = 10, own_percent: int = 20) -> DataFrame:
     """The rows of ``df`` that :func:`quality_rules` keeps, with ``text`` without the removed lines."""
     rows, names = _judged(df, key, text, host, least, percent, own_percent)
-    return rows.where("kept").select(*[F.col(own).alias(c) for c, own in names.items()])
+    # A row number in the condition keeps the optimizer from copying the counts' expressions into the filter.
+    rows = rows.withColumn("row", F.monotonically_increasing_id())
+    return rows.where("kept and row >= 0").select(*[F.col(own).alias(c) for c, own in names.items()])
 
 
 def judged_documents(spark: SparkSession, base: str) -> DataFrame:
