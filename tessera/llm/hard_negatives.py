@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.vectors import matrix, named, product, usable, whole_numbers
+from tessera.llm.vectors import matrix, named, product, usable, whole_numbers, within_64_bits
 from tessera.session import run_dir, ship_package
 from tessera.sources.tables import read_table
 
@@ -50,7 +50,7 @@ class BestPerSlot:
         step = max(1, SCORES // max(1, len(self.keys)))
         for first in range(0, len(keys), step):
             part = slice(first, first + step)
-            scores = product(self.vectors, vectors[part].T)
+            scores = within_64_bits(product(self.vectors, vectors[part].T))
             scores[((self.labels[:, None] == labels[part]) != self.same) | (self.keys[:, None] == keys[part])] = LEAST
             for slot in range(self.upper.shape[1]):
                 # A tie never displaces an earlier row, whose key is smaller.
@@ -137,8 +137,8 @@ def mine_hard_negatives(df: DataFrame, anchors: Column, key: str = "vec_id", lab
                         positives: int = 5, negatives: int = 5, low: int = 80, high: int = 100) -> DataFrame:
     """``(anchor, positive, rank, negative, positive_score, negative_score)`` of the rows for which ``anchors`` holds.
 
-    Scores are inner products of the vectors as whole numbers, exact while they
-    fit 64 bits; ties go to the smaller key.  An anchor's positives are the
+    Scores are exact inner products of the vectors as whole numbers; those beyond
+    64 bits become the nearest 64-bit number.  Ties go to the smaller key.  An anchor's positives are the
     first ``positives`` other rows of its label.  Each of them gets the first
     ``negatives`` rows of other labels whose score is from ``low`` to ``high``
     percent of its own.  Anchors without positives, and positives without

@@ -40,8 +40,15 @@ def matrix(lists: pa.Array, width: int, fill: int = 0) -> np.ndarray:
 
 
 def product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """``a @ b`` of whole numbers, exact while the results fit 64 bits."""
+    """``a @ b`` of whole numbers, exactly; numbers beyond 64 bits come as Python integers."""
     if not a.size or not b.size:
         return np.zeros((a.shape[0], b.shape[1]), np.int64)
     largest = float(np.abs(a.astype(float)).max()) * float(np.abs(b.astype(float)).max()) * a.shape[1]
-    return (a.astype(float) @ b.astype(float)).astype(np.int64) if largest < 2 ** 53 else a @ b
+    if largest < 2 ** 53:
+        return (a.astype(float) @ b.astype(float)).astype(np.int64)
+    return a @ b if largest < 2 ** 62 else a.astype(object) @ b.astype(object)
+
+
+def within_64_bits(numbers: np.ndarray) -> np.ndarray:
+    """Whole numbers of any size; what exceeds 64 bits becomes the nearest 64-bit number."""
+    return np.clip(numbers, -2 ** 63, 2 ** 63 - 1).astype(np.int64) if numbers.dtype == object else numbers
