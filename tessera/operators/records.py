@@ -44,32 +44,42 @@ def clean_value(raw: Column) -> Column:
     return strip_ws(F.regexp_replace(raw, r"\r\n|\r|\n", ","))
 
 
-# What may precede a number that is a field's value (text, one-level lists and objects are passed over), and the number.
+# What may precede a number outside of texts, and the number.
 _BARE_NUMBER = (
-    r'\G((?:^\s*+\{)?(?:[^"0-9\-\[{]++|"(?:[^"\\]++|\\.)*+"|\[[^\]]*+\]|\{[^}]*+\})*+)'
-    r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*[,}])'
+    r'\G((?:[^"0-9\-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)'
 )
+# Marks a number that was made a text; Unicode reserves this code point for use inside programs.
+_NUMBER_MARK = "\ufdd0"
 
 
 def json_object(text: Column) -> Column:
     """Fields of a text that is exactly one JSON object, else NULL; numbers stay as they are written.
 
-    Numbers are quoted before parsing, which would rewrite them, and the text
-    is parsed as the only element of a list, since a parser stops at an
-    object's end and would miss what follows it.
+    A parser would rewrite numbers, so they are made marked texts first and
+    restored after it, in nested objects and lists too.  The text is parsed as
+    the only element of a list, since a parser stops at an object's end and
+    would miss what follows it.
     """
-    quoted = F.regexp_replace(text, _BARE_NUMBER, '$1"$2"')
+    quoted = F.regexp_replace(text, _BARE_NUMBER, f'$1"{_NUMBER_MARK}$2"')
     found = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), "array<map<string,string>>")
-    return F.when(F.size(found) == 1, found[0])
+
+    def restored(_, value: Column) -> Column:
+        nested = value.contains(f'"{_NUMBER_MARK}')
+        return F.when(nested, F.regexp_replace(value, f'"{_NUMBER_MARK}([^"]*)"', "$1")).otherwise(F.replace(value, F.lit(_NUMBER_MARK), F.lit("")))
+
+    # A list of one names the parsed value, so that it is computed once.
+    return F.transform(F.array(found), lambda x: F.when(F.size(x) == 1, F.transform_values(x[0], restored)))[0]
 
 
 def _parsed(changes: DataFrame) -> DataFrame:
-    body = json_object(F.col("value"))
+    """Records with their parsed body; each is parsed once, since no expression moves past an exploded column."""
+    parse = F.struct(json_object(F.col("value")).alias("body"), F.json_object_keys(F.col("value")).alias("keys"))
     load_type = F.try_element_at(F.col("attributes"), F.lit("load_type"))
-    df = spread(changes).select(
+    df = spread(changes).select("seq", "value", "attributes", F.explode(F.array(parse)).alias("_parsed")).select(
         "seq", "value", "attributes",
-        body.alias("_body"),
-        F.when(body.isNotNull(), F.json_object_keys(F.col("value"))).alias("_keys"),
+        F.col("_parsed.body").alias("_body"),
+        F.when(F.col("_parsed.body").isNotNull(), F.col("_parsed.keys")).alias("_keys"),
         (load_type == "json").alias("_from_body"),
     )
     fields = F.array_distinct(F.filter(F.col("_keys"), lambda k: ~F.lower(k).isin(*ENVELOPE_FIELDS)))
@@ -112,7 +122,7 @@ def normalize(changes: DataFrame) -> DataFrame:
 
 def integer_text(c: Column) -> Column:
     """Exact integer text to bigint; anything else NULL."""
-    return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast("bigint"))
 
 
 def accepted_records(changes: DataFrame) -> DataFrame:
@@ -199,7 +209,7 @@ def partial_update_state(changes: DataFrame) -> DataFrame:
 def change_activity(accepted_with_attrs: DataFrame) -> DataFrame:
     """Aggregate form of the change activity per (table_name, day)."""
     op_ts = F.try_element_at(F.col("attributes"), F.lit("op_ts"))
-    day = F.to_date(epoch_millis_to_wall(F.when(op_ts.rlike(r"^[0-9]{1,15}$"), op_ts.try_cast("bigint"))))
+    day = F.to_date(epoch_millis_to_wall(F.when(op_ts.rlike(r"^[0-9]{1,15}\z"), op_ts.try_cast("bigint"))))
     deleted = F.try_element_at(F.col("field_map"), F.lit("delete_flag")) == "1"
     return accepted_with_attrs.groupBy("table_name", day.alias("day")).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_records"),

@@ -31,6 +31,13 @@ def stored_index(spark: SparkSession, chunks: DataFrame) -> DataFrame:
     return sinks.overwrite_table(rt.term_index(chunks), run_dir(spark, "postings"))
 
 
+def keyword_ranking(spark: SparkSession, chunks: DataFrame, queries: DataFrame) -> DataFrame:
+    """``(item_id, doc_id, chunk_id, score, rank)`` of every chunk that shares a term with a query."""
+    scores = rt.bm25_scores(chunks, queries, index=stored_index(spark, chunks))
+    return rt.rank_scores_distributed(sinks.overwrite_table(scores, run_dir(spark, "keyword_scores"))).select(
+        "item_id", "doc_id", "chunk_id", "score", "rank")
+
+
 def split_paragraphs(spark: SparkSession, base: str) -> DataFrame:
     """Newline-separated paragraphs of every document with token counts."""
     return co.split_paragraphs(Tables(spark, base).documents)
@@ -65,8 +72,7 @@ def query_terms(spark: SparkSession, base: str) -> DataFrame:
 def bm25_search(spark: SparkSession, base: str) -> DataFrame:
     """BM25 score and rank of every query against every chunk sharing a term with it."""
     chunks = stored_chunks(spark, base)
-    scores = rt.bm25_scores(chunks, Tables(spark, base).benchmark, index=stored_index(spark, chunks))
-    return rt.rank_scores_distributed(scores).select("item_id", "doc_id", "chunk_id", "score", "rank")
+    return keyword_ranking(spark, chunks, Tables(spark, base).benchmark)
 
 
 def vector_search(spark: SparkSession, base: str) -> DataFrame:
@@ -211,7 +217,7 @@ def hybrid_search(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     in one of them still earns that rank's credit."""
     chunks = stored_chunks(spark, base)
     queries = Tables(spark, base).benchmark
-    keyword = rt.rank_scores_distributed(rt.bm25_scores(chunks, queries, index=stored_index(spark, chunks)))
+    keyword = keyword_ranking(spark, chunks, queries)
     vector = vector_ranking(spark, chunks, queries)
     rankings = keyword.select("item_id", "doc_id", "chunk_id", "rank").unionByName(vector)
     single = chunks.select(F.count_distinct("doc_id")).scalar() == 1

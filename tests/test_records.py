@@ -73,6 +73,13 @@ def test_json_object_as_written(spark):
     texts = {'{"a":1.50,"b": 1E3 ,"c":-0.10,"d":"x 1.50, 2","e":{"z":1.5},"f":[1.5, 2],"g":null,"h":7}':
              {"a": "1.50", "b": "1E3", "c": "-0.10", "d": "x 1.50, 2", "e": '{"z":1.5}', "f": "[1.5,2]", "g": None, "h": "7"},
              '{"a":1} more': None, '{"a":1},{"b":2}': None, '{"a":1}{"b":2}': None, ' {"a":1} ': {"a": "1"}, "[1]": None, "{}": {},
+             '{"a":["]",1.50],"b":1.50,"c":{"d":[-0.10,"2.50"],"e":"1 \\"3\\""}}':
+             {"a": '["]",1.50]', "b": "1.50", "c": '{"d":[-0.10,"2.50"],"e":"1 \\"3\\""}'},
              '{"a":1-2}': None, '{"a":01}': None, "": None, '{"a":': None}
     df = spark.createDataFrame([(t,) for t in texts], "v string")
     assert [r.m for r in df.select(json_object(df.v).alias("m")).collect()] == list(texts.values())
+
+
+def test_records_are_parsed_once(spark, small_dir):
+    plan = r.normalize_records(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
