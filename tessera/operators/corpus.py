@@ -305,23 +305,26 @@ def cache_key(text: Column, page_size: int, whole_doc_limit: int) -> Column:
                               F.lit(str(whole_doc_limit))), 256)
 
 
-def refresh_chunks(docs: DataFrame, stored: DataFrame | None, page_size: int = PAGE_SIZE,
-                   whole_doc_limit: int = WHOLE_DOC_LIMIT) -> tuple[DataFrame, DataFrame]:
-    """New content of the stored chunk table and the documents that had to be chunked.
+def stale_documents(docs: DataFrame, stored: DataFrame, page_size: int = PAGE_SIZE,
+                    whole_doc_limit: int = WHOLE_DOC_LIMIT) -> DataFrame:
+    """``(doc_id, cache_key)`` of the documents whose stored chunks are missing or out of date.
 
-    Documents whose cache key is already stored keep their stored chunks;
-    new or changed documents are chunked; documents no longer present drop out.
-    """
-    keyed = docs.where(F.col("text").isNotNull()).select(
-        "doc_id", "text", cache_key(F.col("text"), page_size, whole_doc_limit).alias("cache_key"))
-    if stored is None:
-        todo, keep = keyed, None
-    else:
-        have = stored.select("doc_id", "cache_key").distinct()
-        todo = keyed.join(have, ["doc_id", "cache_key"], "left_anti")
-        keep = stored.join(keyed.select("doc_id", "cache_key"), ["doc_id", "cache_key"], "left_semi")
-    fresh = chunk_documents(todo.select("doc_id", "text"), page_size, whole_doc_limit).join(
-        todo.select("doc_id", "cache_key"), "doc_id")
-    fresh = fresh.select("doc_id", "chunk_id", "cache_key", "content", "tokens")
-    table = fresh if keep is None else keep.select(*fresh.columns).unionByName(fresh)
-    return table, todo.select("doc_id", "cache_key")
+    ``cache_key`` is that of the text as it is now, NULL for documents that are
+    no longer present."""
+    now = docs.where(F.col("text").isNotNull()).select("doc_id", cache_key(F.col("text"), page_size, whole_doc_limit).alias("cache_key"))
+    have = stored.select("doc_id", F.col("cache_key").alias("_stored")).distinct()
+    return now.join(have, "doc_id", "full_outer").where(~F.col("cache_key").eqNullSafe(F.col("_stored"))).select("doc_id", "cache_key")
+
+
+def refresh_chunks(docs: DataFrame, stale: DataFrame, page_size: int = PAGE_SIZE, whole_doc_limit: int = WHOLE_DOC_LIMIT) -> DataFrame:
+    """New chunks of the ``stale`` documents, and one row without a chunk for each of them, which removes the old ones."""
+    todo = docs.select("doc_id", "text").join(stale, "doc_id", "left_semi")
+    fresh = chunk_documents(todo, page_size, whole_doc_limit).join(stale, "doc_id").select(
+        "doc_id", "chunk_id", "cache_key", "content", "tokens")
+    return fresh.unionByName(stale.select("doc_id"), allowMissingColumns=True)
+
+
+def replace_documents(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """``stored`` chunks with those of the documents in ``changes`` replaced."""
+    kept = stored.join(changes.select("doc_id").distinct(), "doc_id", "left_anti")
+    return kept.unionByName(changes.where(F.col("chunk_id").isNotNull()))

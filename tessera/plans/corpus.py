@@ -17,6 +17,7 @@ from tessera.operators import inference as inf
 from tessera.operators import retrieval as rt
 from tessera.session import run_dir
 from tessera.sources import sinks
+from tessera.sources.buckets import BucketedTable
 from tessera.sources.tables import Tables
 
 
@@ -143,40 +144,22 @@ SELECT doc_id, 'markdown' AS kind, CAST(generate_subscripts(m, 1) - 1 AS INTEGER
 # --- stored chunks, embeddings, hybrid search, pages, tables ------------------------------------
 
 
-def _committed_versions(spark: SparkSession, target: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(target)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
 def refresh_chunk_store(spark: SparkSession, docs: DataFrame, target: str, page_size: int = co.PAGE_SIZE,
                         whole_doc_limit: int = co.WHOLE_DOC_LIMIT) -> tuple[DataFrame, int]:
     """Bring the stored chunk table at ``target`` up to date with ``docs``.
 
-    Each run that changes something commits a new ``version=<n>`` folder
-    (readers take the highest committed one), so a failed run leaves the
-    previous version in place.  A run with nothing new or removed writes
-    nothing.  Returns the current table and the number of documents chunked.
+    Only buckets that hold new, changed or removed documents are rewritten; a
+    run without any writes nothing.  Returns the current table and the number
+    of documents chunked.
     """
-    versions = _committed_versions(spark, target)
-    stored = spark.read.parquet(f"{target}/version={versions[-1]}") if versions else None
-    table, todo = co.refresh_chunks(docs, stored, page_size, whole_doc_limit)
-    n_todo = todo.count()
-    removed = 0 if stored is None else stored.select("doc_id").distinct().join(
-        docs.where(F.col("text").isNotNull()).select("doc_id"), "doc_id", "left_anti").count()
-    if stored is not None and n_todo == 0 and removed == 0:
-        return stored, 0
-    nxt = (versions[-1] + 1) if versions else 1
-    table.write.mode("overwrite").parquet(f"{target}/version={nxt}")
-    return spark.read.parquet(f"{target}/version={nxt}"), n_todo
+    table = BucketedTable(spark, target, "doc_id bigint, chunk_id int, cache_key string, content string, tokens int", ["doc_id"], buckets=64)
+    stale = co.stale_documents(docs, table.read(), page_size, whole_doc_limit).persist()
+    total, chunked = stale.agg(F.count(F.lit(1)), F.count("cache_key")).first()
+    if total:
+        changes = co.refresh_chunks(docs, stale, page_size, whole_doc_limit)
+        table.merge(changes, (table.version() or 0) + 1, co.replace_documents)
+    stale.unpersist()
+    return table.read(), chunked
 
 
 def refresh_chunks(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:

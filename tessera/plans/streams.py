@@ -47,23 +47,22 @@ def change_activity(spark: SparkSession, base: str, root: str | None = None,
     """Change activity per source table and day, merged across micro-batches."""
     root = root or run_dir(spark, "change_activity")
     agg.load_change_activity(spark, base, root, max_files_per_trigger)
-    return agg.change_activity_table(spark, root)
+    return agg.change_activity_table(spark, root).read()
 
 
 def realtime_project_receipts(spark: SparkSession, base: str, root: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Receipts per project and day from the payment stream, with project names."""
     root = root or run_dir(spark, "project_receipts")
-    agg.load_project_receipts(spark, base, root, max_files_per_trigger)
-    return agg.project_receipts_table(spark, root, Tables(spark, base).project)
+    receipts = agg.load_project_receipts(spark, base, root, max_files_per_trigger)
+    return agg.with_project_names(receipts, Tables(spark, base).project)
 
 
 def chat_daily_activity(spark: SparkSession, base: str, root: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Messages, active senders and mentions per chat group and day, as the export streams in."""
     root = root or run_dir(spark, "chat_activity")
-    agg.load_chat_activity(spark, base, root, max_files_per_trigger)
-    return agg.chat_activity_table(spark, root)
+    return agg.load_chat_activity(spark, base, root, max_files_per_trigger)
 
 
 def load_files_export(spark: SparkSession, base: str, root: str | None = None,

@@ -30,6 +30,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in a folder; none if it doesn't exist."""
+    fs, p = _fs(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+
+
+def committed_versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the ``version=<n>`` folders under ``path`` whose writer has finished, rising."""
+    versions = [n.removeprefix("version=") for n in subfolders(spark, path) if n.startswith("version=")]
+    return sorted(int(v) for v in versions if path_exists(spark, f"{path}/version={v}/_SUCCESS"))
+
+
 def overwrite_table(df: DataFrame, target: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Replace the table at ``target`` with ``df`` and return the table read back
     (with the original column order, partition columns included)."""

@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.sources.sinks import committed_versions
 from tessera.sources.tables import table_path
 
 
@@ -37,12 +38,12 @@ def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigge
     return reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(base)
 
 
-def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> None:
     """Process everything available in checkpointed micro-batches, then stop.
 
     A later call with the same checkpoint resumes after the last committed batch.
     """
-    q = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    q = (stream.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
 
@@ -58,24 +59,10 @@ def read_batches(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.option("basePath", root).parquet(root)
 
 
-def _committed_versions(spark: SparkSession, folder: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
 def read_compacted(spark: SparkSession, root: str, upto_batch: int | None = None) -> DataFrame:
     """Rows of a batch-labelled table as of ``upto_batch``: the newest snapshot at or
     before it plus the batches written after that snapshot (not yet merged)."""
-    versions = [v for v in _committed_versions(spark, f"{root}/_snapshot")
+    versions = [v for v in committed_versions(spark, f"{root}/_snapshot")
                 if upto_batch is None or v <= upto_batch]
     log = read_batches(spark, root)
     if upto_batch is not None:

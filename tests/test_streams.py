@@ -78,6 +78,32 @@ def test_chat_daily_activity(spark, split_base, mid_dir):
                 dialogue.CHAT_DAILY_ACTIVITY_SQL)
 
 
+def test_receipts_restart_replay_and_late_rows(spark, mid_dir):
+    """Files arrive one by one, the first pay days last; the last micro-batch runs twice."""
+    base, root = tempfile.mkdtemp(prefix="late-"), tempfile.mkdtemp(prefix="receipts-")
+    shutil.copy(f"{mid_dir}/project.parquet", f"{base}/project.parquet")
+    payments = spark.read.parquet(f"{mid_dir}/order_payment.parquet")
+    middle = payments.approxQuantile(["order_line_id"], [0.5], 0.1)[0][0]
+    for part in (f"pay_time >= '2024-06-01' AND order_line_id > {middle}", "pay_time < '2024-06-01'",
+                 f"pay_time >= '2024-06-01' AND order_line_id <= {middle} OR pay_time IS NULL"):
+        payments.where(part).coalesce(1).write.mode("append").parquet(f"{base}/order_payment.parquet")
+        streams.realtime_project_receipts(spark, base, root=root)
+    commits = os.path.join(root, "_checkpoint", "commits")
+    last = max(int(c) for c in os.listdir(commits) if c.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        os.remove(os.path.join(commits, name))
+    assert_same(streams.realtime_project_receipts(spark, base, root=root), mid_dir, streams.REALTIME_PROJECT_RECEIPTS_SQL)
+
+
+def test_activity_table_is_the_result(spark, split_base, mid_dir):
+    """The stored table holds one merged row per key; a restart without new files leaves it."""
+    root = tempfile.mkdtemp(prefix="activity-")
+    streams.change_activity(spark, split_base, root=root, max_files_per_trigger=2)
+    again = streams.change_activity(spark, split_base, root=root)
+    assert again.count() == again.select("table_name", "day").distinct().count()
+    assert_same(again, mid_dir, streams.CHANGE_ACTIVITY_SQL)
+
+
 def test_load_files_once_per_label(spark, split_base, mid_dir):
     root = tempfile.mkdtemp(prefix="loadfiles-")
     first = streams.load_files_export(spark, split_base, root=root, max_files_per_trigger=1)
