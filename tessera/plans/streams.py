@@ -16,6 +16,7 @@ from tessera.sources.tables import Tables
 from tessera.streaming import aggregates as agg
 from tessera.streaming import exports as ex
 from tessera.streaming import records as rs
+from tessera.streaming.space import DIM_COLUMNS, SpaceDimension
 
 
 def record_stream_load(spark: SparkSession, base: str, root: str | None = None,
@@ -35,11 +36,9 @@ def partial_stream_load(spark: SparkSession, base: str, root: str | None = None,
 
 
 def space_dim_stream(spark: SparkSession, base: str, root: str | None = None,
-                     max_files_per_trigger: int | None = None, compact_every: int = 16) -> DataFrame:
+                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the space dimension current while change records stream in."""
-    root = root or run_dir(spark, "space_dim_stream")
-    rs.maintain_space_dim(spark, base, root, max_files_per_trigger, compact_every)
-    return rs.maintained_dim(spark, root)
+    return SpaceDimension(spark, root or run_dir(spark, "space_dim_stream")).follow(base, max_files_per_trigger)
 
 
 def change_activity(spark: SparkSession, base: str, root: str | None = None,
@@ -98,7 +97,7 @@ GROUP BY p.project_id, CAST(p.pay_time AS DATE), j.name
 
 SPACE_DIM_STREAM_SQL = f"""
 WITH {SPACE_TABLES_CTE}, {SPACE_DIM_BODY}
-SELECT {', '.join(rs.DIM_COLUMNS)} FROM dim
+SELECT {', '.join(DIM_COLUMNS)} FROM dim
 """
 
 RECORD_STREAM_LOAD_SQL = f"""

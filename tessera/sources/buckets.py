@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.sources.sinks import committed_versions, subfolders
@@ -50,13 +50,22 @@ class BucketedTable:
         """All rows as of the newest commit."""
         return self._read(self._places())
 
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """Rows whose keys occur in ``keys``; only buckets that can hold them are read.  NULL keys find nothing."""
+        wanted = keys.select(*self.keys).distinct()
+        touched = {r[0] for r in wanted.select(self._bucket()).distinct().collect()}
+        return self._read({b: v for b, v in self._places().items() if b in touched}).join(wanted, self.keys, "left_semi")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+
     def merge(self, changes: DataFrame, version: int, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[int]:
         """Replace the buckets that ``changes`` fall in by ``combine(their rows, changes)``; returns their numbers.
 
         ``changes`` needs the key columns.  ``combine`` must keep rows whose
         keys it doesn't change, and a key in its bucket.
         """
-        places, bucket = self._places(before=version), F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+        places, bucket = self._places(before=version), self._bucket()
         changes = changes.persist()
         touched = sorted(r[0] for r in changes.select(bucket).distinct().collect())
         if touched:

@@ -1,5 +1,4 @@
-"""Stream the change records into keyed current-state tables and keep the space
-dimension current.
+"""Stream the change records into keyed current-state tables.
 
 Layout under ``root``:
 
@@ -7,13 +6,9 @@ Layout under ``root``:
   newest per id within the batch; the keyed table of ``t`` is the newest
   record per id across batches (largest ``seq`` wins, so a late batch holding
   older records never overrides newer ones);
-- ``quarantine/batch_id=<n>``: rejected records with their reason;
-- ``dim/batch_id=<n>``: recomputed dimension rows of the spaces batch ``n``
-  touched, with an ``alive`` flag; the maintained dimension is the newest row
-  per space id that is alive.
+- ``quarantine/batch_id=<n>``: rejected records with their reason.
 
-Every ``compact_every`` batches the merged state of ``tables`` and ``dim`` is
-committed as ``_snapshot/version=<n>``; readers start from the newest
+Every ``compact_every`` batches the merged state of ``tables`` is committed as ``_snapshot/version=<n>``; readers start from the newest
 snapshot and merge only later batches, so a batch reads the current state
 plus a few deltas rather than the whole change history.
 """
@@ -24,16 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import records as rec
-from tessera.operators import space as sp
-from tessera.operators.relational import latest_per_key
 from tessera.streaming.source import read_compacted, run_batches, stream_table, write_batch, write_snapshot
 
-DIM_COLUMNS = (
-    "the_key", "id", "tenant_id", "project_id", "type", "source_id", "level1_format_name", "level2_format_name",
-    "room_no", "plan_room_no", "remaining_build_area", "delete_flag",
-)
-
-
 def _accepted(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     n = rec.normalize(batch)
     acc = n.where(F.col("accepted")).select(
@@ -70,7 +57,7 @@ def load_records(spark: SparkSession, base: str, root: str, max_files_per_trigge
         acc, rej = _accepted(batch)
         _write_records(acc, rej, root, batch_id)
         if batch_id > 0 and batch_id % compact_every == 0:
-            _compact(spark, root, batch_id, with_dim=False)
+            write_snapshot(keyed_state(spark, root, batch_id), f"{root}/tables", batch_id)
 
     run_batches(stream_table(spark, base, "space_change", max_files_per_trigger), handle, f"{root}/_checkpoint")
 
@@ -102,89 +89,3 @@ def partial_state(spark: SparkSession, root: str) -> DataFrame:
     entries = F.collect_list(F.when(F.col("field").isNotNull(), F.struct("field", "value")))
     return newest.groupBy("table_name", "id").agg(F.max("seq").alias("last_seq"),
                                                   F.map_from_entries(entries).alias("fields"))
-
-
-def _ids(df: DataFrame, col: str = "id") -> DataFrame:
-    return df.select(F.col(col).alias("id")).where(F.col("id").isNotNull()).distinct()
-
-
-def affected_spaces(changed: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Space ids whose dimension row may differ after a batch.
-
-    ``changed`` holds the batch's ``(table_name, id)``; ``before`` and
-    ``after`` are the current source rows without and with the batch.  Old
-    values matter (a map moved away from a managed house changes that house
-    too), so mappings are looked up on both sides.  The result may be a
-    superset; it is only used to limit recomputation.
-    """
-
-    def changed_of(table: str) -> DataFrame:
-        return _ids(changed.where(F.col("table_name") == table))
-
-    plan, public, manage, maps, fmt = (changed_of(t) for t in (
-        "spc_plan_house", "spc_public_area", "spc_manage_house", "spc_manage_house_source_map", "spc_format"))
-    map_rows = sp.typed_table(before, "spc_manage_house_source_map").unionByName(
-        sp.typed_table(after, "spc_manage_house_source_map"))
-    houses = sp.typed_table(after, "spc_plan_house").unionByName(sp.typed_table(before, "spc_plan_house"))
-    plan_by_format = houses.join(fmt.withColumnRenamed("id", "level1_format_id"), "level1_format_id",
-                                 "left_semi").select("id").unionByName(
-        houses.join(fmt.withColumnRenamed("id", "level2_format_id"), "level2_format_id", "left_semi").select("id"))
-    touched_plans = plan.unionByName(plan_by_format).distinct()
-    houses_of_maps = map_rows.join(maps, "id", "left_semi").select(F.col("manage_house_id").alias("id"))
-    houses_of_plans = map_rows.join(touched_plans.withColumnRenamed("id", "source_space_id"), "source_space_id",
-                                    "left_semi").select(F.col("manage_house_id").alias("id"))
-    sources = (touched_plans.unionByName(public).unionByName(manage).unionByName(houses_of_maps)
-               .unionByName(houses_of_plans).where(F.col("id").isNotNull()).distinct())
-    spaces = sp.typed_table(after, "spc_space").unionByName(sp.typed_table(before, "spc_space"))
-    by_source = spaces.join(sources.withColumnRenamed("id", "source_id"), "source_id", "left_semi").select("id")
-    return changed_of("spc_space").unionByName(by_source).distinct()
-
-
-def _dim_state(spark: SparkSession, root: str, upto_batch: int | None = None) -> DataFrame:
-    """Newest dimension row per space id (alive or removed), with the batch that wrote it."""
-    log = read_compacted(spark, f"{root}/dim", upto_batch)
-    return latest_per_key(log, ["id"], [F.col("batch_id").desc()])
-
-
-def maintained_dim(spark: SparkSession, root: str) -> DataFrame:
-    """The maintained space dimension: newest alive row per space id."""
-    return _dim_state(spark, root).where(F.col("alive")).select(*DIM_COLUMNS)
-
-
-def _compact(spark: SparkSession, root: str, batch_id: int, with_dim: bool) -> None:
-    state = keyed_state(spark, root, batch_id)
-    write_snapshot(state, f"{root}/tables", batch_id)
-    if with_dim:
-        write_snapshot(_dim_state(spark, root, batch_id), f"{root}/dim", batch_id)
-
-
-def maintain_space_dim(spark: SparkSession, base: str, root: str, max_files_per_trigger: int | None = None,
-                       compact_every: int = 16) -> None:
-    """Stream ``space_change`` and keep the space dimension current, resumable from ``root``'s checkpoint.
-
-    Per micro-batch: load the records, find the spaces the batch can affect,
-    recompute only those from the current source rows, and write them (or a
-    removal marker for spaces that no longer survive) under the batch id.
-    """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        acc, rej = _accepted(batch)
-        acc = acc.persist()
-        _write_records(acc, rej, root, batch_id)
-        changed = acc.select("table_name", "id")
-        after = keyed_state(spark, root, batch_id)
-        # Values before the batch only matter for the keys the batch changed; every other key
-        # has the same row before and after.
-        before = keyed_state(spark, root, batch_id - 1, keys=changed) if batch_id > 0 else after.limit(0)
-        targets = affected_spaces(changed, before, after).persist()
-        rows = sp.space_dim(after, targets).select(*DIM_COLUMNS).withColumn("alive", F.lit(True))
-        gone = targets.join(rows.select("id"), "id", "left_anti")
-        removed = gone.select(*[F.lit(None).cast(rows.schema[c].dataType).alias(c) if c != "id" else F.col("id")
-                                for c in DIM_COLUMNS]).withColumn("alive", F.lit(False))
-        write_batch(rows.unionByName(removed), f"{root}/dim", batch_id)
-        targets.unpersist()
-        acc.unpersist()
-        if batch_id > 0 and batch_id % compact_every == 0:
-            _compact(spark, root, batch_id, with_dim=True)
-
-    run_batches(stream_table(spark, base, "space_change", max_files_per_trigger), handle, f"{root}/_checkpoint")

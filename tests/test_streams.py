@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import shutil
 import tempfile
@@ -127,9 +128,29 @@ def test_record_load_and_files_match_sql(spark, request, which):
     assert_same(streams.load_files_export(spark, base), base, streams.LOAD_FILES_EXPORT_SQL)
 
 
-def test_compacted_streams_equal_batch(spark, split_base, mid_dir):
-    got = streams.space_dim_stream(spark, split_base, max_files_per_trigger=1, compact_every=1)
-    assert_same(got, mid_dir, streams.SPACE_DIM_STREAM_SQL)
+def test_compacted_load_equals_batch(spark, split_base, mid_dir):
     loaded = streams.record_stream_load(spark, split_base, max_files_per_trigger=1, compact_every=2)
     want = records.record_state(spark, mid_dir).select("table_name", "id", "seq", "fields")
     assert rows_of(loaded) == rows_of(want)
+
+
+def test_a_small_change_reads_few_rows(spark, small_dir, tmp_path, monkeypatch):
+    """A renamed room changes its own space and nothing else; the other rows aren't even looked up."""
+    from tessera.streaming.space import SpaceDimension
+
+    dim = SpaceDimension(spark, str(tmp_path / "dim"), buckets=64)
+    changes = spark.read.parquet(f"{small_dir}/space_change.parquet")
+    dim.apply(changes, 0)
+    before = {r.id: r for r in dim.dimension.read().collect()}
+    room = next(r for r in before.values() if r.type == "PLANHOUSE" and r.room_no)
+    old = dim.rows.read().where(f"table_name = 'spc_plan_house' AND id = {room.source_id}").first()
+    fields = {**old.fields, "room_no": "made up", "table_name": "spc_plan_house"}
+    new = spark.createDataFrame([(10 ** 12, json.dumps(fields), {"load_type": "json"})], changes.schema)
+    looked_up = []
+    monkeypatch.setattr(dim.rows, "lookup", lambda keys, own=dim.rows.lookup: looked_up.append(keys.count()) or own(keys))
+    dim.apply(new, 1)
+    after = {r.id: r for r in dim.dimension.read().collect()}
+    assert after[room.id].room_no == "made up" and set(after) == set(before)
+    changed = [k for k in after if after[k] != before[k]]
+    assert room.id in changed and len(changed) <= 5
+    assert looked_up[0] < 60
