@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,6 +52,35 @@ def full_outer_by_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -
     return joined.select(*out)
 
 
+def hot_keys(df: DataFrame, keys: Sequence[str], parts: int, most: int = 100) -> list[int]:
+    """Hashes of the keys that hold more than a ``parts``-th of all rows, NULL keys aside; ``most`` at most.
+
+    One pass with a sketch of fixed size finds them."""
+    known = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    top = F.call_function("approx_top_k", F.col("_hash"), F.lit(most), F.lit(100 * most))
+    found = df.where(known).select(F.xxhash64(*keys).alias("_hash")).agg(top, F.count(F.lit(1))).first()
+    return [r.item for r in found[0] or [] if r["count"] * parts > found[1]]
+
+
+def join_split(big: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", hot: Sequence[int] | None = None) -> DataFrame:
+    """Equi-join (``inner`` or ``left``) in which no task gets all ``big`` rows of a frequent or NULL key.
+
+    Rows of a frequent key are dealt out to as many sub-keys as there are
+    shuffle partitions, and the matching rows of ``other``, which should be few
+    per key, are copied to each.  Rows with a NULL key match nothing and are
+    dealt out too.  ``hot`` lists the hashes of frequent keys; without it they
+    are found by :func:`hot_keys`, which reads ``big`` once more, so it should
+    be stored.  Keys need the same types on both sides."""
+    parts = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = hot_keys(big, keys, parts) if hot is None else hot
+    is_hot = F.xxhash64(*keys).isin(list(hot)) if hot else F.lit(False)
+    missing = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    # By the whole row, so that a task that runs again deals its rows out the same way.
+    sub = F.when(missing | is_hot, F.pmod(F.xxhash64(*big.columns), F.lit(parts))).otherwise(0)
+    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0))) if hot else F.array(F.lit(0))
+    return big.withColumn("_sub", sub.cast("int")).join(other.withColumn("_sub", F.explode(copies)), [*keys, "_sub"], how).drop("_sub")
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over the cluster before CPU-heavy row-local work.
 

@@ -109,7 +109,8 @@ def assemble_context(spark: SparkSession, base: str) -> DataFrame:
 
 def tfidf_vocabulary(spark: SparkSession, base: str) -> DataFrame:
     """Top ten TF-IDF terms of every document."""
-    return rt.tfidf_vocabulary(Tables(spark, base).documents, 10)
+    docs = Tables(spark, base).documents
+    return rt.tfidf_vocabulary(docs, 10, sinks.overwrite_table(rt.term_counts(docs), run_dir(spark, "term_counts")))
 
 
 def extract_links(spark: SparkSession, base: str) -> DataFrame:

@@ -34,6 +34,25 @@ def test_aggregate_load(spark):
     assert got == {1: (7, 1, 9, "y"), 2: (1, 1, 1, "z")}
 
 
+def test_split_join(spark):
+    """A third of the rows has one key and a third none; the result is that of a plain join, in tasks of like size."""
+    big = spark.range(9000).select(F.col("id").alias("n"), F.expr("CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN concat('k', id) END AS k"))
+    other = spark.createDataFrame([("hot", 1), ("hot", 2), ("k4", 3), (None, 4)], "k string, v int")
+    assert len(rel.hot_keys(big, ["k"], 8)) == 1
+    for how in ("inner", "left"):
+        want = sorted(map(tuple, big.join(other, "k", how).select("n", "k", "v").collect()))
+        joined = rel.join_split(big, other.hint("merge"), ["k"], how).select("n", "k", "v")
+        assert sorted(map(tuple, joined.collect())) == want
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # It would merge these few rows into one task.
+    try:
+        tasks = rel.join_split(big, other.hint("merge"), ["k"], "left").select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        sizes = [r["count"] for r in tasks.collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(sizes) == 8 and max(sizes) < 2 * sum(sizes) / len(sizes)
+    assert rel.join_split(big.limit(0), other, ["k"], "left").count() == 0
+
+
 def test_conform_and_ragged_union(spark):
     a = spark.createDataFrame([(1, "x")], "id int, nm string")
     out = rel.conform(a, [("id", "bigint"), ("name", "string"), ("flag", "int")], {"nm": "name"}, {"flag": -1})
