@@ -77,8 +77,8 @@ def join_split(big: DataFrame, other: DataFrame, keys: Sequence[str], how: str =
     missing = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
     # By the whole row, so that a task that runs again deals its rows out the same way.
     sub = F.when(missing | is_hot, F.pmod(F.xxhash64(*big.columns), F.lit(parts))).otherwise(0)
-    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0))) if hot else F.array(F.lit(0))
-    return big.withColumn("_sub", sub.cast("int")).join(other.withColumn("_sub", F.explode(copies)), [*keys, "_sub"], how).drop("_sub")
+    copies = F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0)))) if hot else F.lit(0)
+    return big.withColumn("_sub", sub.cast("int")).join(other.withColumn("_sub", copies), [*keys, "_sub"], how).drop("_sub")
 
 
 def spread(df: DataFrame) -> DataFrame:
