@@ -25,8 +25,8 @@ from tessera.llm.samples import in_part, labelled_texts
 from tessera.session import ship_package
 from tessera.sources.tables import read_table
 
-#: Words in a chain, documents to learn from and chains of each.
-CHAIN, SAMPLE, SAMPLE_CHAINS = 32, 4000, 4
+#: Words in a chain, and documents to learn from.
+CHAIN, SAMPLE = 32, 1500
 #: Weights of each kind of feature are kept in so many hashed places.
 PLACES = 1 << 14
 UNKNOWN = "und"
@@ -134,7 +134,7 @@ def train(features: np.ndarray, held: np.ndarray, labels: np.ndarray, languages:
 def fit(labelled: DataFrame, text: str = "text", label: str = "label") -> Field | None:
     """Learn from a table of bounded size, such as ``labelled_texts`` gives; rows without text or label are left out.
 
-    Of each, ``SAMPLE_CHAINS`` chains of words spread over the text are used.
+    All words of each text are used, in chains of ``CHAIN``.
     """
     ship_package(labelled.sparkSession)
 
@@ -144,8 +144,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "label") -> Field
                 places, at = word_features(s.data, s.offsets)
                 rows = []
                 for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True):
-                    starts = np.unique(np.linspace(a, max(a, b - CHAIN), SAMPLE_CHAINS).astype(int)) if b > a else []
-                    rows.append([places[k:min(k + CHAIN, b)].tobytes() for k in starts])
+                    rows.append([places[k:min(k + CHAIN, b)].tobytes() for k in range(a, b, CHAIN)])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(rows, pa.list_(pa.binary())), batch.column(1).slice(s.first, s.last - s.first)], ["chains", "label"])
 

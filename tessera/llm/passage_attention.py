@@ -26,8 +26,8 @@ from tessera.llm.samples import in_part, labelled_texts
 from tessera.session import ship_package
 from tessera.sources.tables import read_table
 
-#: Words in a passage, labelled documents and passages of each to learn from.
-PASSAGE, SAMPLE, SAMPLE_PASSAGES = 100, 6000, 50
+#: Words in a passage, and labelled documents to learn from.
+PASSAGE, SAMPLE = 100, 6000
 #: Bytes of text that are described at once; a worker needs about 70 times as many.
 AT_ONCE = 1 << 20
 #: Character classes by their ASCII members; lower-case letters and the rest are class 0.
@@ -136,8 +136,7 @@ def train(features: np.ndarray, first: np.ndarray, labels: np.ndarray, size: int
 def fit(labelled: DataFrame, text: str = "text", label: str = "label") -> AttentionModel | None:
     """Learn from a table of bounded size, such as ``labelled_texts`` gives; rows without label are left out.
 
-    Of a long text, ``SAMPLE_PASSAGES`` passages spread over it are used.  With
-    no labelled row there is no model.
+    All passages of each text are used.  With no labelled row there is no model.
     """
     ship_package(labelled.sparkSession)
 
@@ -145,10 +144,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "label") -> Attent
         for batch in batches:
             for s in arrays.slices(batch.column(0), AT_ONCE):
                 features, first = passage_features(s.data, s.offsets)
-                rows = []
-                for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True):
-                    chosen = np.linspace(a, b - 1, min(b - a, SAMPLE_PASSAGES)).astype(int)
-                    rows.append(features[chosen].astype(np.float32).tobytes())
+                rows = [features[a:b].astype(np.float32).tobytes() for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(rows, pa.binary()), batch.column(1).slice(s.first, s.last - s.first)], ["features", "label"])
 

@@ -23,14 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tessera.llm import arrays
+from tessera.llm.ngram_join import one_of_each_group
 from tessera.llm.samples import in_part, labelled_texts
 from tessera.session import run_dir, ship_package
 from tessera.sources.tables import read_table
 
 #: Labelled documents to learn from; word beginnings considered, in bytes.
 SAMPLE, BEGINNINGS = 12_000, (4, 5, 6)
-#: Characters that make two openings the same.
-OPENING = 50
 #: An entry occurs in so many toxic documents, which are this share of those with it.
 LEAST, PRECISION = 4, 0.9
 
@@ -170,8 +169,9 @@ def _logistic(x: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
 def fit(labelled: DataFrame, text: str = "text", label: str = "label") -> Grammar:
     """Learn from a table of bounded size, such as ``labelled_texts`` gives; rows without label are left out.
 
-    Of texts with the same opening only one counts, so that copies of a
-    toxic document don't make its other words look like insults.
+    Of near-copies (five-word shingles, similarity 0.8 or more) only one
+    counts, so that copies of a toxic document don't make its other words look
+    like insults.  Different texts count even if they open alike.
     Without labelled rows of both kinds, no word is an insult and only aimed
     threats score.
     """
@@ -179,9 +179,11 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "label") -> Gramma
     ship_package(spark)
     rows = labelled.where(F.col(label).isNotNull()).select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
     path = run_dir(spark, "toxicity-sample")
-    rows.groupBy(F.substring("text", 1, OPENING).alias("opening")).agg(F.min(F.struct("text", "label")).alias("x")).select(
-        "x.*").repartition(spark.sparkContext.defaultParallelism).write.parquet(path)
-    chosen = spark.read.parquet(path)
+    distinct = rows.groupBy("text").agg(F.min("label").alias("label")).withColumn("ref", F.xxhash64("text"))
+    distinct.write.parquet(f"{path}/distinct")
+    one_of_each_group(spark.read.parquet(f"{path}/distinct"), "ref").select("text", "label").repartition(
+        spark.sparkContext.defaultParallelism).write.parquet(f"{path}/chosen")
+    chosen = spark.read.parquet(f"{path}/chosen")
     kinds = {r["label"]: r["count"] for r in chosen.groupBy("label").count().collect()}
     none = (np.zeros(0, np.uint64), np.zeros(0))
     if len(kinds) < 2:

@@ -7,8 +7,9 @@ partition then orders its own rows at random and deals them out by those
 counts, and each shard orders what it gets at random.  No step needs all rows,
 or all rows of a shard, in one place.
 
-The random order comes from hashes of the rows and a seed, so a task that runs
-again after a lost executor repeats its decisions.
+Rows are numbered and stored first.  The random order comes from hashes of
+these numbers and a seed, so repeated rows part like any others, and a task
+that runs again after a lost executor repeats its decisions.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.session import run_dir
 from tessera.sources.tables import read_table
 
 
@@ -43,33 +45,37 @@ def shuffle_into_shards(df: DataFrame, shards: int = 16, seed: int = 0) -> DataF
     Every order of all rows is equally likely, as far as the hash is random.
     The number of partitions is the square root of the number of rows, so both
     a partition and the table of counts stay small.  Repeated rows get a place
-    each; NULLs are values like others; an empty table gives an empty result.
-    Columns need types that can be hashed.
+    each, independent of one another; NULLs are values like others; an empty
+    table gives an empty result.  Columns may have any name and type; those
+    named ``shard`` or ``slot`` are replaced.
     """
     spark = df.sparkSession
     columns = [c for c in df.columns if c not in ("shard", "slot")]
-    parts = max(1, math.isqrt(df.count()))
+    path = run_dir(spark, "numbered-rows")
+    df.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    parts = max(1, math.isqrt(rows.count()))
 
     def random(step: int) -> Column:
-        return F.xxhash64(F.lit(seed), F.lit(step), *columns)
+        return F.xxhash64(F.lit(seed), F.lit(step), "number")
 
-    dealt = df.select(*columns, F.pmod(random(0), F.lit(parts)).alias("_part"), random(1).alias("_order"))
-    sizes = {r["_part"]: r["count"] for r in dealt.groupBy("_part").count().collect()}
+    dealt = rows.select("row", "number", F.pmod(random(0), F.lit(parts)).alias("part"), random(1).alias("order"))
+    sizes = {r["part"]: r["count"] for r in dealt.groupBy("part").count().collect()}
     order = sorted(sizes)
     limits = np.cumsum(communication_matrix([sizes[p] for p in order], shards, seed), axis=1)
-    table = spark.createDataFrame(list(zip(order, limits.tolist(), strict=True)), "_part long, _limits array<long>")
-    own = F.row_number().over(Window.partitionBy("_part").orderBy("_order", *columns))
-    placed = dealt.withColumn("_own", own).join(F.broadcast(table), "_part").withColumn(
-        "shard", F.size(F.filter("_limits", lambda x: x < F.col("_own"))))
+    table = spark.createDataFrame(list(zip(order, limits.tolist(), strict=True)), "part long, limits array<long>")
+    own = F.row_number().over(Window.partitionBy("part").orderBy("order", "number"))
+    placed = dealt.withColumn("own", own).join(F.broadcast(table), "part").withColumn(
+        "shard", F.size(F.filter("limits", lambda x: x < F.col("own"))))
 
     blocks = max(1, parts // math.isqrt(shards))
-    placed = placed.select(*columns, "shard", F.pmod(random(2), F.lit(blocks)).alias("_block"), random(3).alias("_order"))
-    before = Window.partitionBy("shard").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = placed.groupBy("shard", "_block").count().select(
-        "shard", "_block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
-    within = F.row_number().over(Window.partitionBy("shard", "_block").orderBy("_order", *columns))
-    return placed.withColumn("_within", within).join(starts, ["shard", "_block"]).select(
-        *columns, "shard", (F.col("_start") + F.col("_within") - 1).alias("slot"))
+    placed = placed.select("row", "number", "shard", F.pmod(random(2), F.lit(blocks)).alias("block"), random(3).alias("order"))
+    before = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy("shard", "block").count().select(
+        "shard", "block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    within = F.row_number().over(Window.partitionBy("shard", "block").orderBy("order", "number"))
+    return placed.withColumn("within", within).join(starts, ["shard", "block"]).select(
+        *[F.col("row").getField(c).alias(c) for c in columns], "shard", (F.col("start") + F.col("within") - 1).alias("slot"))
 
 
 def write_shards(df: DataFrame, path: str) -> None:

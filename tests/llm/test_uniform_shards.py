@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from zlib import crc32
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -52,3 +53,25 @@ def test_every_place_is_as_likely(spark):
 def test_written_shards(spark, tmp_path):
     write_shards(shuffle_into_shards(spark.range(100), 4), str(tmp_path / "out"))
     check_places(spark.read.parquet(str(tmp_path / "out")).collect(), 4)
+
+
+def test_copies_part_like_other_rows(spark):
+    """Four copies of each of 1,000 values: a shuffle leaves hardly any value whole in one shard."""
+    df = spark.range(4000).select((F.col("id") % 1000).alias("a.b"), F.lit("x").alias("_part"), F.lit(0).alias("number"))
+    rows = shuffle_into_shards(df.repartition(3, "`a.b`"), 16).collect()
+    check_places(rows, 16)
+    shards = {}
+    for r in rows:
+        shards.setdefault(r["a.b"], set()).add(r.shard)
+    assert len(shards) == 1000 and sum(len(s) == 1 for s in shards.values()) <= 3
+    assert 3.4 < np.mean([len(s) for s in shards.values()]) < 3.8  # 3.64 are expected.
+
+
+def test_registered_documents(spark, small_dir):
+    from tessera.llm.uniform_shards import sharded_documents
+
+    rows = sharded_documents(spark, small_dir).collect()
+    check_places(rows, 16)
+    texts = {r.doc_id: (r.text or "").encode() for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
+    assert {r.doc_id: (r.size, r.text_crc32) for r in rows} == {k: (len(v) + 1, crc32(v)) for k, v in texts.items()}
+    assert {(r.law, r.grown_shard) for r in rows} == {("rows", None)}
