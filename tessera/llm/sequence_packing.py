@@ -123,7 +123,8 @@ def place_pieces(pieces: DataFrame, capacities: tuple[int, int, int], by_product
     while True:
         parts = -(-rest.count() // GROUP)
         dealt = rest.withColumn("part", F.pmod(F.xxhash64("row", F.lit(turn)), F.lit(max(1, parts))))
-        packed = dealt.groupBy("part").applyInArrow(pack, "row long, length long, sequence_id long, offset long, again boolean")
+        # A fixed number of tasks: groups are small in bytes but take a second each, so Spark would merge too many.
+        packed = dealt.repartition(max(1, -(-parts // 4)), "part").groupBy("part").applyInArrow(pack, "row long, length long, sequence_id long, offset long, again boolean")
         packed.withColumn("again", F.col("again") & F.lit(parts > 1)).write.parquet(f"{folder}/turn={turn}")
         if parts <= 1:
             return spark.read.parquet(folder).where("not again").select("row", "sequence_id", "offset")
