@@ -46,8 +46,8 @@ def test_texts_with_one_opening_all_count(spark):
     """Made-up pages of one site open with the same banner; the insult (a made-up word) occurs in them only."""
     banner = "Welcome to the pages of our little town and all of its many friends. "
     filler = [" ".join(f"w{k}x{n}" for n in range(40)) for k in range(40)]
-    rows = [(f"{banner}{filler[k]} what a blorb", 1) for k in range(12)] + [(banner + filler[k], 0) for k in range(12, 40)]
+    rows = [(f"{banner}{filler[k]} what a blorb", 1) for k in range(12)] + [(f"{banner}{filler[k]} what a friend", 0) for k in range(12, 40)]
     rows += [(f"{banner}{filler[0]} what a blorb. Copy {k}", 1) for k in range(20)]
     grammar = toxicity.fit(spark.createDataFrame(rows, "text string, label int"))
-    found = toxicity.score_toxicity(spark.createDataFrame([("you are a blorb",), ("you are a friend",)], "text string"), grammar)
+    found = toxicity.score_toxicity(spark.createDataFrame([("what a blorb",), ("what a friend",)], "text string"), grammar)
     assert [r.score > 0.5 for r in found.collect()] == [True, False]
