@@ -175,40 +175,51 @@ def embed_chunks(spark: SparkSession, base: str) -> DataFrame:
     return inf.embed_chunks(stored_chunks(spark, base))
 
 
-def vector_ranking(spark: SparkSession, chunks: DataFrame, queries: DataFrame, slice_chars: int = 2000) -> DataFrame:
-    """All chunks ranked per query by the cosine distance of their nearest slice.
+#: More characters than a text can have.
+WHOLE = 2 ** 31 - 1
+
+
+def vector_ranking(spark: SparkSession, chunks: DataFrame, queries: DataFrame, wanted: DataFrame | None = None,
+                   depth: int = 1000, slice_chars: int = 2000) -> DataFrame:
+    """Ranks of chunks per query by the cosine similarity of their nearest slice: the
+    first ``depth`` of each query, and those that ``wanted`` names, however far down.
 
     The embedder reads short texts, so a chunk is embedded in slices of
-    ``slice_chars`` characters and a passage counts wherever it stands."""
+    ``slice_chars`` characters and a passage counts wherever it stands.
+    Queries are embedded whole."""
     content = F.coalesce("content", F.lit(""))
     last = F.greatest(F.lit(0), F.ceil(F.length(content) / slice_chars).cast("int") - 1)
     parts = F.transform(F.sequence(F.lit(0), last), lambda k: content.substr(k * slice_chars + 1, F.lit(slice_chars)))
-    slices = sinks.overwrite_table(chunks.select("doc_id", "chunk_id", F.explode(parts).alias("content")).withColumn(
-        "tid", F.monotonically_increasing_id()), run_dir(spark, "chunk_slices"))
-    targets = inf.embed_texts(slices, ["tid"], "content", max_chars=slice_chars).withColumnRenamed("embedding", "vec")
-    qvec = inf.embed_texts(queries, ["item_id"], "text").select(F.col("item_id").alias("qid"), F.col("embedding").alias("vec"))
-    nearest = rt.block_topk(qvec, targets, max(1, slices.count()), metric="cosine")
-    scores = nearest.join(slices.select("tid", "doc_id", "chunk_id"), "tid").groupBy(
-        F.col("qid").alias("item_id"), "doc_id", "chunk_id").agg((-F.min("distance")).alias("score"))
-    return rt.rank_scores_distributed(sinks.overwrite_table(scores, run_dir(spark, "slice_scores"))).select(
-        "item_id", "doc_id", "chunk_id", "rank")
+    vector = rt.whole_vector(F.col("embedding")).alias("vec")
+    slices = inf.embed_texts(chunks.select("doc_id", "chunk_id", F.explode(parts).alias("content")), ["doc_id", "chunk_id"],
+                             "content", max_chars=slice_chars).select("doc_id", "chunk_id", vector)
+    asked = inf.embed_texts(queries, ["item_id"], "text", max_chars=WHOLE).select("item_id", vector)
+    slices, asked = (sinks.overwrite_table(df, run_dir(spark, "vectors")) for df in (slices, asked))
+    wanted = spark.createDataFrame([], "item_id bigint, doc_id bigint, chunk_id int") if wanted is None else wanted
+    found = rt.block_ranks(asked, slices, wanted, depth)
+    return rt.merge_ranks(sinks.overwrite_table(found, run_dir(spark, "vector_ranks")), depth)
 
 
 def hybrid_search(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     """Top ``k`` chunks per benchmark query by reciprocal rank fusion of the BM25
     ranking and a vector ranking, with pinned opening chunks first when the
-    corpus is a single document.  Both rankings count in full: a chunk far down
-    in one of them still earns that rank's credit."""
+    corpus is a single document.
+
+    The result is that of fusing both rankings in full.  Only chunks near the top
+    of either can reach it (:func:`~tessera.operators.retrieval.fusion_depth`), so
+    only their exact ranks in both are worked out."""
     chunks = stored_chunks(spark, base)
     queries = Tables(spark, base).benchmark
-    keyword = keyword_ranking(spark, chunks, queries)
-    vector = vector_ranking(spark, chunks, queries)
-    rankings = keyword.select("item_id", "doc_id", "chunk_id", "rank").unionByName(vector)
+    ids = ["item_id", "doc_id", "chunk_id"]
+    scores = sinks.overwrite_table(rt.bm25_scores(chunks, queries, index=stored_index(spark, chunks)), run_dir(spark, "keyword_scores"))
     single = chunks.select(F.count_distinct("doc_id")).scalar() == 1
     pins = rt.front_page_boost(chunks).where(single).withColumn("_one", F.lit(1))
     pinned = queries.select("item_id", F.lit(1).alias("_one")).join(F.broadcast(pins), "_one").drop("_one")
-    fused = rt.hybrid_rank(rankings, pinned)
-    return fused.where(F.col("rank") <= k)
+    depth = rt.fusion_depth(k)
+    wanted = rt.rank_scores(scores, top=depth).select(*ids).unionByName(pinned.select(*ids))
+    vector = sinks.overwrite_table(vector_ranking(spark, chunks, queries, wanted, depth), run_dir(spark, "vector_ranking"))
+    keyword = rt.rank_scores_distributed(scores).join(vector.select(*ids), ids, "left_semi").select(*ids, "rank")
+    return rt.hybrid_rank(keyword.unionByName(vector), pinned).where(F.col("rank") <= k)
 
 
 def extract_pages(spark: SparkSession, base: str) -> DataFrame:
