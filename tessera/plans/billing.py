@@ -137,8 +137,8 @@ _NEWEST_LINES = """
     SELECT *, coalesce(update_time, create_time) AS version_time,
            row_number() OVER (PARTITION BY id, tenant_id
              ORDER BY coalesce(update_time, create_time) DESC NULLS LAST, pay_amount DESC NULLS LAST,
-                      state_c_f DESC NULLS LAST, balance_amount DESC NULLS LAST, total_amount DESC NULLS LAST,
-                      order_id, shop_id, product_id, receivable_month, type, business_code, charge_object_code,
+                      state_c_f DESC NULLS LAST, balance_amount DESC NULLS LAST, order_id, shop_id,
+                      receivable_month, total_amount DESC NULLS LAST, product_id, type, business_code, charge_object_code,
                       receivable_id, relation_order_id) AS rn
     FROM order_line {where}) WHERE rn = 1
 """

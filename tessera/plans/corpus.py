@@ -32,10 +32,15 @@ def stored_index(spark: SparkSession, chunks: DataFrame) -> DataFrame:
     return sinks.overwrite_table(rt.term_index(chunks), run_dir(spark, "postings"))
 
 
+def keyword_scores(spark: SparkSession, chunks: DataFrame, queries: DataFrame) -> DataFrame:
+    """Stored BM25 scores ``(item_id, doc_id, chunk_id, score)`` of every chunk that shares a term with a query."""
+    scores = rt.bm25_scores(chunks, queries, index=stored_index(spark, chunks))
+    return sinks.overwrite_table(scores, run_dir(spark, "keyword_scores"))
+
+
 def keyword_ranking(spark: SparkSession, chunks: DataFrame, queries: DataFrame) -> DataFrame:
     """``(item_id, doc_id, chunk_id, score, rank)`` of every chunk that shares a term with a query."""
-    scores = rt.bm25_scores(chunks, queries, index=stored_index(spark, chunks))
-    return rt.rank_scores_distributed(sinks.overwrite_table(scores, run_dir(spark, "keyword_scores"))).select(
+    return rt.rank_scores_distributed(keyword_scores(spark, chunks, queries)).select(
         "item_id", "doc_id", "chunk_id", "score", "rank")
 
 
@@ -76,6 +81,15 @@ def bm25_search(spark: SparkSession, base: str) -> DataFrame:
     return keyword_ranking(spark, chunks, Tables(spark, base).benchmark)
 
 
+def search_quality(spark: SparkSession, base: str) -> DataFrame:
+    """How well keyword search finds the documents that quote each benchmark query."""
+    t = Tables(spark, base)
+    scores = keyword_scores(spark, stored_chunks(spark, base), t.benchmark)
+    best = sinks.overwrite_table(scores.groupBy("item_id", "doc_id").agg(F.max("score").alias("score")), run_dir(spark, "document_scores"))
+    relevant = sinks.overwrite_table(rt.quoting_documents(t.documents, t.benchmark), run_dir(spark, "quoting_documents"))
+    return rt.search_quality(rt.document_places(best, relevant))
+
+
 def vector_search(spark: SparkSession, base: str) -> DataFrame:
     """Exact 10 nearest neighbours of every embedding among all others."""
     return rt.vector_knn(Tables(spark, base).embeddings, k=10)
@@ -211,7 +225,7 @@ def hybrid_search(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     chunks = stored_chunks(spark, base)
     queries = Tables(spark, base).benchmark
     ids = ["item_id", "doc_id", "chunk_id"]
-    scores = sinks.overwrite_table(rt.bm25_scores(chunks, queries, index=stored_index(spark, chunks)), run_dir(spark, "keyword_scores"))
+    scores = keyword_scores(spark, chunks, queries)
     single = chunks.select(F.count_distinct("doc_id")).scalar() == 1
     pins = rt.front_page_boost(chunks).where(single).withColumn("_one", F.lit(1))
     pinned = queries.select("item_id", F.lit(1).alias("_one")).join(F.broadcast(pins), "_one").drop("_one")
