@@ -201,6 +201,34 @@ def test_vector_blocks_agree(spark, mid_dir):
     assert one == many
 
 
+def test_nearest_vectors_among_copies_and_extremes():
+    import pandas as pd
+
+    rnd = np.random.default_rng(3)
+    vectors = rnd.normal(size=(3000, 8)).astype(np.float32)
+    vectors[100:900] = vectors[5]
+    vectors[7, 2], vectors[8, 1] = np.nan, np.inf
+    vectors[9] *= 1e6
+    vectors[10:20] *= 1e-6
+    ids = rnd.permutation(3000)
+    block = pd.DataFrame({"qid": ids, "vec": list(vectors)})
+    wide = vectors.astype(np.float64)
+    with np.errstate(invalid="ignore"):
+        for metric in ("l2", "cosine"):
+            got = rt._block_topk(4, metric, True)(None, block, block.rename(columns={"qid": "tid"}))
+            found = {q: list(zip(g["tid"], g["distance"], strict=True)) for q, g in got.groupby("qid")}
+            for row in [*range(30), 150, 2999]:
+                dist = ((wide[row] - wide) ** 2).sum(axis=1) if metric == "l2" else 1 - np.einsum("j,ij->i", wide[row], wide)
+                near = sorted((d, i) for d, i in zip(dist, ids, strict=True) if np.isfinite(d) and i != ids[row])[:4]
+                have = found.get(ids[row], [])
+                assert np.allclose([d for _, d in have], [d for d, _ in near], rtol=1e-9, atol=1e-12)
+                if metric == "l2":
+                    assert [i for i, _ in have] == [i for _, i in near]
+    # Exact distances are worked out for few pairs only.
+    many = rnd.normal(size=(5000, 64))
+    assert sum(len(row) for row, _ in rt._candidates(many, many, 11, "l2")) < 20 * 5000
+
+
 def test_retrieve_respects_budget(spark, small_dir):
     out = cp.retrieve(spark, small_dir)
     per_item = {}
