@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 
 import pytest
@@ -104,3 +105,12 @@ def test_chunks_are_embedded_by_their_opening(spark, small_dir, chunks):
     embed = inf.hashing_embedder()
     want = {(c.doc_id, c.chunk_id): embed([(c.content or "")[:2000]])[0] for own in chunks.values() for c in own}
     assert {(r.doc_id, r.chunk_id): r.embedding for r in cp.embed_chunks(spark, small_dir).collect()} == want
+
+
+def test_term_postings_are_counted_where_their_text_is(spark):
+    chunks = spark.createDataFrame([(1, 0, "b a1 b c"), (1, 1, "中文检 b"), (2, 0, None), (3, 0, "the"), (4, 0, "b"), (4, 0, "b")],
+                                   "doc_id long, chunk_id int, content string")
+    index = rt.term_index(chunks)
+    assert sorted(map(tuple, index.collect())) == [("a1", 1, 0, 1, 4), ("b", 1, 0, 2, 4), ("b", 1, 1, 1, 3), ("b", 4, 0, 2, 1),
+                                                   ("c", 1, 0, 1, 4), ("中文", 1, 1, 1, 3), ("文检", 1, 1, 1, 3)]
+    assert "hashpartitioning(term" not in index._jdf.queryExecution().toString()
