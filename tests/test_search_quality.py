@@ -114,3 +114,10 @@ def test_term_postings_are_counted_where_their_text_is(spark):
     assert sorted(map(tuple, index.collect())) == [("a1", 1, 0, 1, 4), ("b", 1, 0, 2, 4), ("b", 1, 1, 1, 3), ("b", 4, 0, 2, 1),
                                                    ("c", 1, 0, 1, 4), ("中文", 1, 1, 1, 3), ("文检", 1, 1, 1, 3)]
     assert "hashpartitioning(term" not in index._jdf.queryExecution().toString()
+
+
+def test_document_terms_are_counted_where_their_text_is(spark):
+    docs = spark.createDataFrame([(1, "b a1 b"), (2, None), (3, "of the")], "doc_id long, text string")
+    counts = rt.term_counts(docs)
+    assert sorted(map(tuple, counts.collect())) == [(1, "a1", 1.0), (1, "b", 2.0)]
+    assert ", term" not in "".join(p for p in counts._jdf.queryExecution().toString().split("\n") if "hashpartitioning" in p)
