@@ -121,3 +121,22 @@ def test_document_terms_are_counted_where_their_text_is(spark):
     counts = rt.term_counts(docs)
     assert sorted(map(tuple, counts.collect())) == [(1, "a1", 1.0), (1, "b", 2.0)]
     assert ", term" not in "".join(p for p in counts._jdf.queryExecution().toString().split("\n") if "hashpartitioning" in p)
+
+
+@pytest.fixture(scope="module")
+def many_chunks(spark):
+    """A corpus far larger than the budget of the test."""
+    text = "array_join(transform(sequence(0L, id % 7), x -> if(x = 3, 'amber', concat('w', (id * 31 + x) % 50))), ' ')"
+    return spark.range(2000).selectExpr("id AS doc_id", "0 AS chunk_id", f"{text} AS content", "int(id % 7 + 1) AS tokens").persist()
+
+
+@pytest.fixture(scope="module")
+def many_scores(spark, many_chunks):
+    queries = spark.createDataFrame([(1, "amber w1 w2"), (2, "w7"), (3, "nowhere")], "item_id long, text string")
+    return queries, rt.bm25_scores(many_chunks, queries)
+
+
+def test_scores_are_added_up_and_grouped_without_moving_pairs(many_scores):
+    _, scores = many_scores
+    plan = scores.groupBy("item_id", "doc_id").agg({"score": "max"})._jdf.queryExecution().toString()
+    assert not re.search(r"hashpartitioning\(item_id#\d+L?, doc_id", plan)
