@@ -140,3 +140,15 @@ def test_scores_are_added_up_and_grouped_without_moving_pairs(many_scores):
     _, scores = many_scores
     plan = scores.groupBy("item_id", "doc_id").agg({"score": "max"})._jdf.queryExecution().toString()
     assert not re.search(r"hashpartitioning\(item_id#\d+L?, doc_id", plan)
+
+
+def test_only_reachable_scores_are_ranked(many_chunks, many_scores):
+    queries, scores = many_scores
+    ids = ["item_id", "doc_id", "chunk_id"]
+    kept = rt.reachable_scores(scores, many_chunks, budget=20)
+    assert 0 < kept.count() < scores.count()
+    want = rt.fill_budget(rt.rank_scores(scores), many_chunks, 20).select(*ids, "tokens").collect()
+    got = rt.retrieve(many_chunks, queries, 20, scores=kept).where("item_id < 3").select(*ids, "tokens").collect()
+    assert want and sorted(got) == sorted(want)
+    whole = {tuple(r[c] for c in ids): r["rank"] for r in rt.rank_scores(scores).collect()}
+    assert all(whole[tuple(r[c] for c in ids)] == r["rank"] for r in rt.rank_scores(kept).collect())
