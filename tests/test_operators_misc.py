@@ -312,3 +312,17 @@ def test_match_roster_and_figures(spark):
                               "a string, b string")
     r = t.select(figure_paths(F.col("a")).alias("f"), extract_code_or_json(F.col("b")).alias("c")).collect()[0]
     assert r.f == ["workspace/fig-1.png", "out/chart.svg"] and r.c == "x = 1"
+
+
+def test_pages_are_parsed_few_at_a_time():
+    import pyarrow as pa
+
+    from tessera.operators import corpus
+
+    # Pages made up for the test.
+    html = [f"<title>t{i}</title><p>body {i}</p>" for i in range(150)] + [None]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(151)), pa.array(html)], ["page_id", "html"])
+    found = list(corpus._pages_batches(iter([batch])))
+    assert max(b.num_rows for b in found) <= corpus.PAGE_ROWS
+    rows = [tuple(r.values()) for b in found for r in b.to_pylist()]
+    assert rows == [(i, f"t{i}", f"body {i}") for i in range(150)] + [(150, "", "")]
