@@ -283,3 +283,11 @@ def test_vector_ranking_reads_whole_chunks(spark):
     queries = spark.createDataFrame([(7, passage)], "item_id long, text string")
     ranks = {r.doc_id: r["rank"] for r in cp.vector_ranking(spark, chunks, queries).collect()}
     assert sorted(ranks.values()) == [1, 2, 3, 4] and ranks[2] == 1
+
+
+def test_short_texts_are_told_apart_by_length(docs):
+    """Tokens of a text too short to need the packer are counted once, for the result."""
+    plan = co.chunk_documents(docs)._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.split("\n") if "Filter" in line]
+    assert len(filters) == 2
+    assert all(line.index("length(text") < line.index("regexp_extract_all") for line in filters)
