@@ -90,8 +90,8 @@ class SpaceDimension:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Load one micro-batch of change records and bring the spaces it affects up to date."""
-        accepted = rec.accepted_records(batch)
-        write_batch(rec.rejected_records(batch), f"{self.root}/quarantine", batch_id)
+        accepted, rejected = rec.sorted_records(batch, self._stored)
+        write_batch(rejected, f"{self.root}/quarantine", batch_id)
         changed = self._stored(rec.current_rows(accepted).where(F.col("id").isNotNull()))
 
         def newest(current: DataFrame, new: DataFrame) -> DataFrame:

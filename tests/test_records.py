@@ -83,3 +83,11 @@ def test_json_object_as_written(spark):
 def test_records_are_parsed_once(spark, small_dir):
     plan = r.normalize_records(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1
+
+
+def test_times_are_normalized_once(spark, small_dir):
+    from tessera.operators import records as rec
+
+    changes = spark.read.parquet(f"{small_dir}/space_change.parquet")
+    plan = rec.normalize(changes).select("values", "reason")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("convert_timezone") == 1

@@ -154,3 +154,16 @@ def test_a_small_change_reads_few_rows(spark, small_dir, tmp_path, monkeypatch):
     changed = [k for k in after if after[k] != before[k]]
     assert room.id in changed and len(changed) <= 5
     assert looked_up[0] < 60
+
+
+def test_a_batch_is_parsed_once(spark, small_dir, tmp_path, monkeypatch):
+    from tessera.operators import records as rec
+    from tessera.streaming.space import SpaceDimension
+
+    calls, normalize = [], rec.normalize
+    monkeypatch.setattr(rec, "normalize", lambda changes: calls.append(1) or normalize(changes))
+    changes = spark.read.parquet(f"{small_dir}/space_change.parquet")
+    SpaceDimension(spark, str(tmp_path)).apply(changes, 0)
+    assert len(calls) == 1
+    rejected = spark.read.parquet(f"{tmp_path}/quarantine").select("seq", "value", "reason")
+    assert rows_of(rejected) == rows_of(records.record_rejects(spark, small_dir).select("seq", "value", "reason"))
